@@ -36,8 +36,11 @@ def product_names(tables: RetailTables) -> DataFrame:
     return tables.small("products", prods)
 
 
-def orders_with_names(tables: RetailTables) -> DataFrame:
-    """Distinct orders with customer, store and staff names (inner joins)."""
+def orders_with_names(tables: RetailTables, keep=()) -> DataFrame:
+    """Distinct orders with customer, store and staff names (inner joins).
+
+    The id columns are dropped unless named in ``keep``.
+    """
     orders = tables.table("store_orders").select(
         "order_id", "customer_id", "order_status", "order_date", "shipped_date", "store_id", "staff_id")
     customers = tables.table("customers").select(
@@ -48,21 +51,22 @@ def orders_with_names(tables: RetailTables) -> DataFrame:
     return (orders.join(customers, "customer_id")
             .join(stores, "store_id")
             .join(staffs, "staff_id")
-            .drop("customer_id", "store_id", "staff_id"))
+            .drop(*[c for c in ("customer_id", "store_id", "staff_id") if c not in keep]))
 
 
-def sales_facts(tables: RetailTables) -> DataFrame:
+def sales_facts(tables: RetailTables, keep=()) -> DataFrame:
     """One fact row per distinct order line whose order, customer, product,
     brand, category, store and staff member all exist.
 
     Orders without a customer drop out; every status stays. revenue is the
-    line's quantity * list_price * (1 - discount) rounded to cents.
+    line's quantity * list_price * (1 - discount) rounded to cents. ``keep``
+    adds order columns (customer_id, store_id, staff_id) after the fact columns.
     """
     items = tables.table("order_items")
-    facts = (items.join(orders_with_names(tables), "order_id")
+    facts = (items.join(orders_with_names(tables, keep), "order_id")
              .join(product_names(tables), "product_id")
              .withColumn("revenue", line_revenue()))
-    return facts.select(*schemas.FACT_NAMES)
+    return facts.select(*schemas.FACT_NAMES, *keep)
 
 
 def build_sales_summary(spark: SparkSession, data_dir: str, view_name: str = "sales_summary") -> DataFrame:
