@@ -74,16 +74,17 @@ def hash_positions(df: DataFrame, key_cols: list[str], seed: int, partition_by=(
 def percentile_rank(df: DataFrame, value: str, name: str, partition_by=()) -> DataFrame:
     """Average-tie percentile rank: (rows below + (rows equal + 1) / 2) / rows.
 
-    1, 2, 2, 5 give 0.25, 0.625, 0.625, 1. Rows are counted per distinct
-    value first, so the running total runs over distinct values only. NULL
-    values get a NULL rank and do not count.
+    1, 2, 2, 5 give 0.25, 0.625, 0.625, 1. NULL values get a NULL rank and do
+    not count. Window functions over ``partition_by``: meant for bounded
+    tables (one row per product group, say), as each partition is ranked in
+    one task.
     """
     parts = list(partition_by)
-    vals = df.filter(F.col(value).isNotNull()).groupBy(*parts, value).agg(F.count(F.lit(1)).alias("_eq"))
-    below = Window.partitionBy(*parts).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    v = F.col(value)
+    present = v.isNotNull()
+    ordered = Window.partitionBy(*parts, present).orderBy(v)
+    ties = Window.partitionBy(*parts, v)
     total = Window.partitionBy(*parts)
-    ranks = vals.select(
-        *parts, value,
-        ((F.coalesce(F.sum("_eq").over(below), F.lit(0)) + (F.col("_eq") + 1) / 2.0)
-         / F.sum("_eq").over(total)).alias(name))
-    return df.join(ranks, [*parts, value], "left")
+    n = F.count(v).over(total)
+    r = (F.rank().over(ordered) - 1 + (F.count(F.lit(1)).over(ties) + 1) / 2.0) / n
+    return df.withColumn(name, F.when(present, r))

@@ -168,6 +168,10 @@ DIMENSION_TABLES: tuple[str, ...] = (
 )
 MAX_BROADCAST_ROWS = 200_000
 
+# Tables whose source holds each row once, so reading them needs no dedup.
+# Customers, orders and order lines may carry re-sent copies of a row.
+ONCE_TABLES: tuple[str, ...] = DIMENSION_TABLES
+
 FACT_COLUMNS: tuple[tuple[str, str], ...] = (
     ("order_id", "bigint"),
     ("item_id", "int"),

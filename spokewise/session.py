@@ -23,7 +23,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the recommended settings (for command-line runs and tests)."""
     b = SparkSession.builder.master(master).appName(app_name)
     b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    b = b.config("spark.ui.enabled", "false")
+    b = b.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()

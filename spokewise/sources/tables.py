@@ -45,8 +45,10 @@ class RetailTables:
     """The nine store tables of one data set folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet",
-                 max_broadcast_rows: int = schemas.MAX_BROADCAST_ROWS):
+                 max_broadcast_rows: int = schemas.MAX_BROADCAST_ROWS,
+                 once_tables=schemas.ONCE_TABLES):
         self.spark = spark
+        self.once_tables = tuple(once_tables)
         self.data_dir = data_dir.rstrip("/")
         self.fmt = fmt
         self.max_broadcast_rows = max_broadcast_rows
@@ -60,8 +62,14 @@ class RetailTables:
         return cast_to_declared(df, table)
 
     def table(self, table: str) -> DataFrame:
-        """Distinct rows of a table (re-sent copies once)."""
+        """Distinct rows of a table (re-sent copies once).
+
+        Tables in ``once_tables`` are known to hold each row once and are read
+        as they are.
+        """
         df = self.raw(table)
+        if table in self.once_tables:
+            return df
         key = list(schemas.PRIMARY_KEYS[table])
         if table == "order_items":
             # Lines are joined to their orders next; cluster them by order_id
