@@ -19,19 +19,22 @@ def with_globals(df: DataFrame, *aggs: Column) -> DataFrame:
 
 
 def bucketed_positions(df: DataFrame, bucket: Column, order_by: list, partition_by=(),
-                       name: str = "position") -> DataFrame:
+                       name: str = "position", total: str | None = None) -> DataFrame:
     """0-based position of each row in ``order_by`` order within ``partition_by``.
 
     ``bucket`` must be non-decreasing along ``order_by`` inside a partition:
     rows are numbered inside (partition, bucket) groups and shifted by the
     number of rows in earlier buckets. A bucket should hold a bounded number
-    of rows; the bucket-count table has one row per bucket.
+    of rows; the bucket-count table has one row per bucket. With ``total``,
+    the partition's row count is added under that name.
     """
     parts = list(partition_by)
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    extra = [F.sum("_n").over(Window.partitionBy(*parts)).alias(total)] if total else []
+    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+                            *extra)
     inside = Window.partitionBy(*parts, "_bucket").orderBy(*order_by)
     return (b.join(offsets, [*parts, "_bucket"])
             .withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint"))
@@ -40,7 +43,7 @@ def bucketed_positions(df: DataFrame, bucket: Column, order_by: list, partition_
 
 def chronological_positions(df: DataFrame, date: str = "order_date", order_id: str = "order_id",
                             item_id: str = "item_id", ids_per_bucket_bits: int = 16,
-                            name: str = "position") -> DataFrame:
+                            name: str = "position", total: str | None = None) -> DataFrame:
     """0-based rank by (date, order_id, item_id) over the whole table.
 
     Buckets are (date, order_id >> bits): within a day the bucket grows with
@@ -48,7 +51,7 @@ def chronological_positions(df: DataFrame, date: str = "order_date", order_id: s
     holds the lines of at most 2**bits orders however hot the day is.
     """
     bucket = F.struct(F.col(date).alias("d"), F.shiftright(F.col(order_id), ids_per_bucket_bits).alias("s"))
-    return bucketed_positions(df, bucket, [F.col(order_id), F.col(item_id)], name=name)
+    return bucketed_positions(df, bucket, [F.col(order_id), F.col(item_id)], name=name, total=total)
 
 
 def seeded_hash(seed: int, *cols) -> Column:
