@@ -53,7 +53,7 @@ def exact_mean(c, scale: int = 0) -> Column:
 
 def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse text as a date; text that does not parse becomes NULL."""
-    return F.try_to_date(col(c), F.lit(fmt))
+    return F.try_to_date(col(c), fmt)
 
 
 def day_of_week(c) -> Column:
