@@ -17,6 +17,9 @@ bounded size. So:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,10 +85,35 @@ def register_sales_view(sales: DataFrame, view_name: str = "sales_summary") -> D
     return sales
 
 
+_PINNED: dict[tuple[int, str], DataFrame] = {}
+
+
 def facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows of a data folder (the persisted copy inside `pinned_facts`)."""
+    key = (id(spark), data_dir.rstrip("/"))
+    if key in _PINNED:
+        return _PINNED[key]
     return sales_facts(retail_tables(spark, data_dir))
 
 
+@contextmanager
+def pinned_facts(spark: SparkSession, data_dir: str):
+    """Persist the fact rows while a group of jobs runs over them.
+
+    Jobs inside the block that read the facts of ``data_dir`` share one
+    persisted copy (memory, spilling to disk; lost blocks are recomputed from
+    the tables); it is released when the block ends.
+    """
+    key = (id(spark), data_dir.rstrip("/"))
+    facts = sales_facts(retail_tables(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    _PINNED[key] = facts
+    try:
+        yield facts
+    finally:
+        _PINNED.pop(key, None)
+        facts.unpersist()
+
+
 # --- validation gate ---------------------------------------------------------
 
 def validation_summary(sales: DataFrame) -> DataFrame:
