@@ -25,11 +25,12 @@ class ForestParams:
     """Forest settings. The trees are binned (``max_bins``) and depth-limited,
     as MLlib requires; 100 trees and seed 42 by default."""
     num_trees: int = 100
-    max_depth: int = 12
+    max_depth: int = 10
     max_bins: int = 64
     min_instances_per_node: int = 1
     seed: int = 42
     subsample: float = 1.0
+    max_memory_mb: int = 1024
 
 
 def training_stats(train: DataFrame, numeric, nominal) -> DataFrame:
@@ -97,7 +98,8 @@ def fit_forest(train: DataFrame, label: str, task: str, params: ForestParams = F
         common = dict(featuresCol="features_vec", labelCol="_label", numTrees=params.num_trees,
                       maxDepth=params.max_depth, maxBins=params.max_bins,
                       minInstancesPerNode=params.min_instances_per_node, seed=params.seed,
-                      subsamplingRate=params.subsample, bootstrap=True)
+                      subsamplingRate=params.subsample, bootstrap=True, maxMemoryInMB=params.max_memory_mb,
+                      checkpointInterval=10)
         if task == "regression":
             est = RandomForestRegressor(featureSubsetStrategy=feature_subset or "all", **common)
         else:

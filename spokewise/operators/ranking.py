@@ -18,6 +18,20 @@ def with_globals(df: DataFrame, *aggs: Column) -> DataFrame:
     return df.crossJoin(F.broadcast(df.agg(*aggs)))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder now and read it from there.
+
+    For an intermediate table that later steps read more than once (a
+    table-wide aggregate, then the rows again): its inputs are computed
+    once, and the written copy, a Parquet table in the shared checkpoint
+    folder, survives the loss of an executor.
+    """
+    from ..session import new_work_dir
+    path = new_work_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bucketed_positions(df: DataFrame, bucket: Column, order_by: list, partition_by=(),
                        name: str = "position", total: str | None = None) -> DataFrame:
     """0-based position of each row in ``order_by`` order within ``partition_by``.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_mean, mode_or, money_sum
-from ..operators.ranking import with_globals
+from ..operators.ranking import materialize, with_globals
 from ..operators.splits import stratified_split
 from ..sources.tables import retail_tables
 from .reports import FACTS_CTE
@@ -29,6 +29,8 @@ def customer_features_of(sales: DataFrame, key=("customer_name",)) -> DataFrame:
     Means are exact ratios rounded once to double. The distinct order count is
     planned as a two-level aggregation keyed by (customer, order_id) first,
     so a customer with a huge share of orders is still spread over tasks.
+    The per-customer table is materialized once, so the snapshot date (its
+    latest order date) and the rows come from one pass over the facts.
     """
     per_customer = sales.groupBy(*key).agg(
         F.count_distinct("order_id").alias("total_orders"),
@@ -40,7 +42,7 @@ def customer_features_of(sales: DataFrame, key=("customer_name",)) -> DataFrame:
         mode_or("category_name", "Unknown").alias("favourite_category"),
         mode_or("state", "Unknown").alias("favourite_state"),
     )
-    out = with_globals(per_customer, F.max("_last").alias("_snapshot"))
+    out = with_globals(materialize(per_customer), F.max("_last").alias("_snapshot"))
     return out.select(
         *key, "total_orders", "total_revenue", "avg_revenue", "avg_discount", "avg_quantity",
         F.datediff("_snapshot", "_last").alias("days_since_order"),
@@ -193,3 +195,40 @@ def one_hot_long(df: DataFrame, key, cols) -> DataFrame:
 
 def customer_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_long(customer_features(spark, data_dir), "customer_name", NOMINAL_FEATURES)
+
+
+RFM_ACCURACY = 10_000
+
+
+def rfm_scores_of(features: DataFrame, accuracy: int = RFM_ACCURACY) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 per customer.
+
+    Cut points are the 20th, 40th, 60th and 80th percentiles over all
+    customers from one bounded quantile sketch (rank error at most
+    n / accuracy), broadcast as one row. A score is 1 plus the number of cut
+    points strictly below the value; recency is reversed, so the most recent
+    customers score 5.
+    """
+    probs = [0.2, 0.4, 0.6, 0.8]
+    cuts = features.agg(
+        F.percentile_approx(F.col("days_since_order").cast("double"), probs, accuracy).alias("_rc"),
+        F.percentile_approx(F.col("total_orders").cast("double"), probs, accuracy).alias("_fc"),
+        F.percentile_approx(F.col("total_revenue").cast("double"), probs, accuracy).alias("_mc"))
+
+    def score(value: str, cut: str):
+        v = F.col(value).cast("double")
+        return (F.lit(1) + F.size(F.filter(F.col(cut), lambda c: c < v))).cast("int")
+
+    g = features.crossJoin(F.broadcast(cuts))
+    r = (F.lit(6) - score("days_since_order", "_rc")).cast("int")
+    f = score("total_orders", "_fc")
+    m = score("total_revenue", "_mc")
+    return g.select("customer_name", F.col("days_since_order").alias("recency_days"),
+                    F.col("total_orders").alias("frequency"), F.col("total_revenue").alias("monetary"),
+                    r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
+                    F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm_code"))
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores of every customer."""
+    return rfm_scores_of(customer_features(spark, data_dir))

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 class LoadError(RuntimeError):
-    """A load check failed; no table was written."""
+    """A load check failed; no catalog table was replaced."""
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet",
@@ -78,26 +78,28 @@ def load_store_tables_into(spark: SparkSession, source_dir: str, target_dir: str
                            max_reported: int = 50) -> DataFrame:
     """Rerunnable full refresh of the nine tables.
 
-    Reads the raw tables with declared types, keeps each distinct row once,
-    runs every check, and only if none blocks writes each table as a new
-    version under ``target_dir/<table>`` and points the catalog table
-    ``database.<table>`` at it. Returns table_name, rows_read, rows_written.
+    Reads the raw tables with declared types and writes each table's distinct
+    rows once, as a new version under ``target_dir/<table>``. Every check then
+    runs on the written copies; only if none blocks is each catalog table
+    ``database.<table>`` pointed at its new version, so a failed load leaves
+    the current tables as they were. Returns table_name, rows_read,
+    rows_written.
     """
     raw = read_raw_tables(spark, source_dir, fmt, null_tokens)
-    distinct = {t: df.distinct() for t, df in raw.items()}
-    problems = load_problems(distinct).limit(max_reported).collect()
+    staged = {t: write_version(df.distinct(), f"{target_dir.rstrip('/')}/{t}", "parquet") for t, df in raw.items()}
+    written = {t: spark.read.parquet(path) for t, path in staged.items()}
+    problems = load_problems(written).limit(max_reported).collect()
     blocking = [p for p in problems if p["check"] != "reported orphan"]
     for p in problems:
         if p["check"] == "reported orphan":
             log.warning("orphan reference kept: %s %s (%s rows)", p["table_name"], p["detail"], p["rows"])
     if blocking:
-        raise LoadError("load checks failed; no table written: " +
+        raise LoadError("load checks failed; no table replaced: " +
                         "; ".join(f"{p['check']} {p['table_name']} {p['detail']} x{p['rows']}" for p in blocking))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{target_dir.rstrip('/')}/_catalog'")
     for t in schemas.TABLE_NAMES:
-        version = write_version(distinct[t], f"{target_dir.rstrip('/')}/{t}", "parquet")
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{t}`")
-        spark.catalog.createTable(f"{database}.{t}", path=version, source="parquet")
+        spark.catalog.createTable(f"{database}.{t}", path=staged[t], source="parquet")
     counts = [raw[t].agg(F.count(F.lit(1)).alias("rows_read"))
               .crossJoin(spark.table(f"`{database}`.`{t}`").agg(F.count(F.lit(1)).alias("rows_written")))
               .select(F.lit(t).alias("table_name"), "rows_read", "rows_written")

@@ -13,13 +13,13 @@ The feature lists are parameters of the fitting functions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import risk_band
 from ..operators.ml import (ForestParams, assemble, classification_report, fit_forest, importance_table,
                             predict_probability, predict_regression, regression_metrics, training_stats)
+from ..operators.ranking import materialize
 from ..operators.splits import holdout_split, stratified_split
 from . import customers, portfolio
 from .revenue import NOMINAL, NUMERIC, N_SPLITS, forecast_inputs_of, model_frame_of, status_code, with_folds
@@ -36,6 +36,16 @@ def _memo(spark: SparkSession, data_dir: str, key, build):
     return _FITTED[k]
 
 
+def _checkpointed(spark: SparkSession, data_dir: str, key, build) -> DataFrame:
+    """A model input table, written once per session to the checkpoint folder.
+
+    Model inputs are read many times (statistics, fit, scoring, reports);
+    writing them once cuts their lineage back to the tables, so they are
+    computed once and survive the loss of an executor.
+    """
+    return _memo(spark, data_dir, ("table", key), lambda: materialize(build()))
+
+
 # --- revenue model ----------------------------------------------------------------
 
 def fold_bounds(k: int, n_splits: int = N_SPLITS):
@@ -62,7 +72,8 @@ def fit_revenue_model(train: DataFrame, params: ForestParams = DEFAULT_FOREST):
 
 
 def revenue_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_folds(model_frame_of(facts_of(spark, data_dir)))
+    return _checkpointed(spark, data_dir, "revenue_frame",
+                         lambda: with_folds(model_frame_of(facts_of(spark, data_dir))))
 
 
 def last_fold_model(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST):
@@ -95,21 +106,18 @@ def revenue_backtest(spark: SparkSession, data_dir: str, params: ForestParams =
 
 def revenue_backtest_metrics(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """MAE and R^2 of a fresh model per time fold, and their unweighted mean."""
-    frame = revenue_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parts = []
-        for k in range(N_SPLITS):
-            train, test = fold_split(frame, k)
-            model = (last_fold_model(spark, data_dir, params) if k == N_SPLITS - 1
-                     else fit_revenue_model(train, params))
-            scored = predict_regression(model, revenue_features(train, test), "predicted")
-            m = regression_metrics(scored, "revenue", "predicted")
-            sizes = train.agg(F.count(F.lit(1)).alias("train_rows"))
-            row = m.crossJoin(sizes).select(F.lit(k).alias("fold"), "train_rows",
-                                            F.col("rows").alias("test_rows"), "mae", "r2").first()
-            parts.append(tuple(row))
-    finally:
-        frame.unpersist()
+    frame = revenue_frame(spark, data_dir)
+    parts = []
+    for k in range(N_SPLITS):
+        train, test = fold_split(frame, k)
+        model = (last_fold_model(spark, data_dir, params) if k == N_SPLITS - 1
+                 else fit_revenue_model(train, params))
+        scored = predict_regression(model, revenue_features(train, test), "predicted")
+        m = regression_metrics(scored, "revenue", "predicted")
+        sizes = train.agg(F.count(F.lit(1)).alias("train_rows"))
+        row = m.crossJoin(sizes).select(F.lit(k).alias("fold"), "train_rows",
+                                        F.col("rows").alias("test_rows"), "mae", "r2").first()
+        parts.append(tuple(row))
     maes = [r[3] for r in parts if r[3] is not None]
     r2s = [r[4] for r in parts if r[4] is not None]
     mean = (None, None, None, sum(maes) / len(maes) if maes else None, sum(r2s) / len(r2s) if r2s else None)
@@ -149,18 +157,15 @@ def revenue_feature_importance(spark: SparkSession, data_dir: str, k: int = 15,
 def revenue_holdout_metrics(spark: SparkSession, data_dir: str, test_fraction: float = 0.2, seed: int = 42,
                             params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """Revenue model quality on a seeded shuffled split of the fact rows."""
-    frame = model_frame_of(facts_of(spark, data_dir))
-    split = holdout_split(frame, ["order_id", "item_id"], test_fraction, seed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = split.filter(F.col("role") == "train")
-        test = split.filter(F.col("role") == "test")
-        model = fit_revenue_model(train, params)
-        scored = predict_regression(model, revenue_features(train, test), "predicted")
-        m = regression_metrics(scored, "revenue", "predicted")
-        sizes = train.agg(F.count(F.lit(1)).alias("train_rows"))
-        row = m.crossJoin(sizes).select("train_rows", F.col("rows").alias("test_rows"), "mae", "r2").first()
-    finally:
-        split.unpersist()
+    split = _checkpointed(spark, data_dir, ("revenue_holdout", test_fraction, seed), lambda: holdout_split(
+        model_frame_of(facts_of(spark, data_dir)), ["order_id", "item_id"], test_fraction, seed))
+    train = split.filter(F.col("role") == "train")
+    test = split.filter(F.col("role") == "test")
+    model = fit_revenue_model(train, params)
+    scored = predict_regression(model, revenue_features(train, test), "predicted")
+    m = regression_metrics(scored, "revenue", "predicted")
+    sizes = train.agg(F.count(F.lit(1)).alias("train_rows"))
+    row = m.crossJoin(sizes).select("train_rows", F.col("rows").alias("test_rows"), "mae", "r2").first()
     return spark.createDataFrame([tuple(row)], "train_rows bigint, test_rows bigint, mae double, r2 double")
 
 
@@ -168,8 +173,10 @@ def revenue_holdout_metrics(spark: SparkSession, data_dir: str, test_fraction: f
 
 def churn_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features with churn label and train/test role."""
-    labelled = customers.churn_labels_of(customers.customer_features(spark, data_dir))
-    return stratified_split(labelled, ["customer_name"], "churned")
+    def build():
+        labelled = customers.churn_labels_of(customers.customer_features(spark, data_dir))
+        return stratified_split(labelled, ["customer_name"], "churned")
+    return _checkpointed(spark, data_dir, "churn_data", build)
 
 
 def _churn_features(data: DataFrame) -> DataFrame:
@@ -259,8 +266,8 @@ def retention_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- product value model ------------------------------------------------------------
 
 def product_value_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    master = portfolio.portfolio_master(spark, data_dir)
-    return holdout_split(master, list(portfolio.GROUP))
+    return _checkpointed(spark, data_dir, "product_value_data",
+                         lambda: holdout_split(portfolio.portfolio_master(spark, data_dir), list(portfolio.GROUP)))
 
 
 def _value_features(data: DataFrame) -> DataFrame:

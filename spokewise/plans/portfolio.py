@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_mean, money_sum
-from ..operators.ranking import percentile_rank, with_globals
+from ..operators.ranking import percentile_rank
 from ..operators.splits import holdout_split
 from .reports import FACTS_CTE
 from .sales import facts_of
@@ -117,16 +117,35 @@ def _ratio_cmp(units: Column, count: Column, scale: int, threshold: float, op: s
     return left > right if op == ">" else left < right
 
 
+def with_group_globals(features: DataFrame) -> DataFrame:
+    """Attach the exact revenue median (``_median``, decimal), maximum revenue
+    and maximum order count to every product group.
+
+    One pass of window functions over the group table: groups are bounded by
+    the product dimension, so the single ordered partition holds at most one
+    row per product, and the facts are read once.
+    """
+    everyone = Window.partitionBy()
+    ordered = Window.orderBy("total_revenue")
+    n = F.count("total_revenue").over(everyone)
+    r = F.row_number().over(ordered) - 1
+    g = features.withColumn("_r", F.when(F.col("total_revenue").isNotNull(), r)).withColumn("_cnt", n)
+    middle = (F.col("_r") == F.floor((F.col("_cnt") - 1) / 2)) | (F.col("_r") == F.ceil((F.col("_cnt") - 1) / 2))
+    lo = F.min(F.when(middle, F.col("total_revenue"))).over(everyone)
+    hi = F.max(F.when(middle, F.col("total_revenue"))).over(everyone)
+    return (g.withColumn("_median", (lo + hi) / 2)
+            .withColumn("_max_rev", F.max("total_revenue").over(everyone))
+            .withColumn("_max_orders", F.max("order_count").over(everyone))
+            .drop("_r", "_cnt"))
+
+
 def portfolio_master_of(features: DataFrame, reorder_discount: float = 0.1,
                         drop_discount: float = 0.15) -> DataFrame:
     """Value label, stock action, revenue per unit and restock priority per group.
 
-    ``features`` is `product_features_of(..., keep_exact=True)`. The median,
-    maximum revenue and maximum order count are one broadcast row.
+    ``features`` is `product_features_of(..., keep_exact=True)`.
     """
-    med = revenue_median_of(features)
-    g = features.crossJoin(F.broadcast(med))
-    g = with_globals(g, F.max("total_revenue").alias("_max_rev"), F.max("order_count").alias("_max_orders"))
+    g = with_group_globals(features)
     above = F.col("total_revenue") > F.col("_median")
     below = F.col("total_revenue") < F.col("_median")
     low_disc = _ratio_cmp(F.col("_disc_units"), F.col("_lines"), 2, reorder_discount, "<")
@@ -233,8 +252,11 @@ FROM pm WHERE stock_action = 'CONSIDER DROPPING'
 
 
 def decision_matrix_of(master: DataFrame) -> DataFrame:
-    """Revenue, discount, action and units per group, with a chart bubble size."""
-    g = with_globals(master, F.max("units_sold").alias("_max_units"))
+    """Revenue, discount, action and units per group, with a chart bubble size.
+
+    The maximum is a window aggregate over the (product-bounded) group table.
+    """
+    g = master.withColumn("_max_units", F.max("units_sold").over(Window.partitionBy()))
     bubble = F.when(F.col("_max_units") != 0,
                     F.col("units_sold").cast("double") / F.col("_max_units").cast("double") * 100)
     return g.select(*GROUP, "total_revenue", "avg_discount", "stock_action", "units_sold",

@@ -41,3 +41,32 @@ def test_bad_dates_become_null(spark, tmp_path):
     from spokewise.functions.columns import parse_date
     got = [r.d for r in df.select(parse_date("d").alias("d")).orderBy(F.col("d").asc_nulls_first()).collect()]
     assert got == [None, dt.date(2024, 2, 3)]
+
+
+def test_load_fails_on_a_planted_violation_and_keeps_tables(spark, odd_dir, tmp_path):
+    import shutil
+
+    import pytest
+
+    from spokewise import schemas
+    from spokewise.plans.loading import LoadError, load_store_tables_into
+    src = tmp_path / "src"
+    src.mkdir()
+    for t in schemas.TABLE_NAMES:
+        shutil.copytree(f"{odd_dir}/{t}.parquet", src / f"{t}.parquet") if (
+            __import__("os").path.isdir(f"{odd_dir}/{t}.parquet")) else shutil.copy(f"{odd_dir}/{t}.parquet", src)
+    target = str(tmp_path / "tables")
+    ok = {r.table_name: (r.rows_read, r.rows_written) for r in
+          load_store_tables_into(spark, str(src), target, database="load_test").collect()}
+    assert ok["order_items"][0] > ok["order_items"][1]
+    before = spark.table("load_test.brands").inputFiles()
+    # A made-up brand row reusing an existing key with another name breaks the key rule.
+    brands = spark.read.parquet(str(src / "brands.parquet"))
+    bad = brands.unionByName(brands.limit(1).withColumn("brand_name", F.lit("Other name")))
+    bad.write.parquet(str(tmp_path / "bad_brands"))
+    bad_dir = tmp_path / "bad"
+    shutil.copytree(src, bad_dir, ignore=shutil.ignore_patterns("brands.parquet"))
+    shutil.copytree(tmp_path / "bad_brands", bad_dir / "brands.parquet")
+    with pytest.raises(LoadError):
+        load_store_tables_into(spark, str(bad_dir), target, database="load_test")
+    assert spark.table("load_test.brands").inputFiles() == before
