@@ -26,7 +26,7 @@ class ForestParams:
     as MLlib requires; 100 trees and seed 42 by default."""
     num_trees: int = 100
     max_depth: int = 10
-    max_bins: int = 64
+    max_bins: int = 32
     min_instances_per_node: int = 1
     seed: int = 42
     subsample: float = 1.0

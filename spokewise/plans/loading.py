@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,10 +118,15 @@ def load_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sales(sales: DataFrame, path: str) -> str:
     """Validate the fact rows, then write them as CSV; returns the version written.
 
-    A failed check raises before anything is written.
+    A failed check raises before anything is written. The rows are persisted
+    between the check and the write, so they are computed once.
     """
-    require_valid(sales)
-    return write_csv(sales, path)
+    sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_valid(sales)
+        return write_csv(sales, path)
+    finally:
+        sales.unpersist()
 
 
 def extract_sales_export_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

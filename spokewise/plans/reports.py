@@ -357,3 +357,30 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_REVENUE_SQL = f"""{FACTS_CTE}
 SELECT order_date, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM f GROUP BY order_date
 """
+
+
+def store_monthly_growth_of(sales: DataFrame) -> DataFrame:
+    """Revenue per store and calendar month with the same store's revenue in
+    the calendar month before (NULL when it had no sales) and the relative
+    change (NULL when the month before had no or zero revenue)."""
+    monthly = (sales.groupBy("store_name", F.trunc("order_date", "month").alias("_m"))
+               .agg(money_sum("revenue").alias("revenue")))
+    before = monthly.select("store_name", F.add_months("_m", 1).alias("_m"), F.col("revenue").alias("prev_revenue"))
+    growth = F.when(F.col("prev_revenue") != 0,
+                    (F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double"))
+    return (monthly.join(before, ["store_name", "_m"], "left")
+            .select("store_name", F.date_format("_m", "yyyy-MM").alias("month"), "revenue", "prev_revenue",
+                    growth.alias("growth")))
+
+
+def store_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_monthly_growth_of(facts_of(spark, data_dir))
+
+
+STORE_MONTHLY_GROWTH_SQL = f"""{FACTS_CTE},
+m AS (SELECT store_name, date_trunc('month', order_date) AS m, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
+      FROM f GROUP BY ALL)
+SELECT a.store_name, strftime(a.m, '%Y-%m') AS month, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue <> 0 THEN CAST(a.revenue - b.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) END AS growth
+FROM m a LEFT JOIN m b ON a.store_name = b.store_name AND b.m = a.m - INTERVAL 1 MONTH
+"""

@@ -9,8 +9,9 @@ bounded size. So:
    a shuffle join, because customers grow with the data. A customer holding a
    large share of orders is split by adaptive skew-join handling.
 2. stores and staff are broadcast into that join (checked sizes).
-3. order lines are clustered by order_id once, deduplicated and joined to the
-   orders on order_id without a second shuffle of the lines.
+3. order lines are deduplicated on (order_id, item_id), a shuffle that spreads
+   even a huge order, and joined to the orders on order_id by a shuffle join
+   that adaptive execution splits when one order is hot.
 4. products with brand and category names are one broadcast table, so the hot
    product (on a tenth of all lines) never forms a shuffle partition.
 """

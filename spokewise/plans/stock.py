@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import RetailTables, retail_tables
 from .portfolio import GROUP, REORDER_PRIORITY_SQL, reorder_priority
-from .sales import product_names
+from .sales import SALES_SUMMARY_SQL, product_names, sales_facts
 
 
 def stock_per_product(tables: RetailTables) -> DataFrame:
@@ -88,3 +88,37 @@ SELECT rp.product_name, rp.category_name, rp.brand_name, rp.urgency_score,
 FROM rp LEFT JOIN st ON rp.product_name = st.product_name AND rp.category_name = st.category_name
                      AND rp.brand_name = st.brand_name
 """
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of stock left per product at its average daily sales.
+
+    avg_daily_units = units the product sold in the fact rows / days from the
+    first to the last order date of all fact rows; cover_days = units on hand
+    across stores / avg_daily_units (NULL when the product sold nothing).
+    One pass over the facts: sums and date bounds per product, then the
+    overall bounds by a window over the product table (bounded by products).
+    """
+    tables = retail_tables(spark, data_dir)
+    facts = sales_facts(tables, keep=("product_id",))
+    per = facts.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units_sold"),
+                                          F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    everyone = Window.partitionBy()
+    per = per.withColumn("_days", F.datediff(F.max("_last").over(everyone), F.min("_first").over(everyone)) + 1)
+    on_hand = stock_on_hand(spark, data_dir).select("product_id", "units_on_hand")
+    daily = F.col("units_sold").cast("double") / F.col("_days").cast("double")
+    return (on_hand.join(per, "product_id", "left")
+            .select("product_id", "units_on_hand", F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+                    F.coalesce(daily, F.lit(0.0)).alias("avg_daily_units"),
+                    F.when(daily > 0, F.col("units_on_hand").cast("double") / daily).alias("cover_days")))
+
+
+STOCK_COVER_DAYS_SQL = f"""WITH oh AS ({STOCK_ON_HAND_SQL}),
+f AS ({SALES_SUMMARY_SQL.replace("SELECT i.order_id,", "SELECT i.product_id, i.order_id,")}),
+d AS (SELECT date_diff('day', min(order_date), max(order_date)) + 1 AS days FROM f),
+u AS (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units FROM f GROUP BY product_id)
+SELECT oh.product_id, oh.units_on_hand, coalesce(u.units, 0) AS units_sold,
+       coalesce(CAST(u.units AS DOUBLE) / d.days, 0.0) AS avg_daily_units,
+       CASE WHEN u.units > 0 THEN oh.units_on_hand / (CAST(u.units AS DOUBLE) / d.days) END AS cover_days
+FROM oh LEFT JOIN u ON oh.product_id = u.product_id, d
+"""

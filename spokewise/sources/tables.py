@@ -7,7 +7,10 @@ per table (``<dir>/<table>.parquet``). It hands out each table two ways:
   data-quality jobs count copies, so they read this.
 * ``table(name)``: distinct rows. Re-sent copies of a row are identical in
   every column, so deduplicating on the primary key gives the distinct rows
-  with one shuffle on the key instead of a shuffle on all columns.
+  with one shuffle on the key instead of a shuffle on all columns. The
+  shuffle is hashed on the whole key, so even an order with a huge number of
+  lines is spread over tasks; the joins that follow plan their own shuffles,
+  which adaptive execution may split when one key is hot.
 
 Dimension tables are broadcast only after their row count has been checked
 against ``MAX_BROADCAST_ROWS`` (one small job for all six); beyond the bound
@@ -70,12 +73,7 @@ class RetailTables:
         df = self.raw(table)
         if table in self.once_tables:
             return df
-        key = list(schemas.PRIMARY_KEYS[table])
-        if table == "order_items":
-            # Lines are joined to their orders next; cluster them by order_id
-            # so the dedup and the join share one shuffle.
-            df = df.repartition("order_id")
-        return df.dropDuplicates(key)
+        return df.dropDuplicates(list(schemas.PRIMARY_KEYS[table]))
 
     # -- bounded broadcast of dimension tables ---------------------------
     def dimension_rows(self) -> dict[str, int]:

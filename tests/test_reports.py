@@ -68,3 +68,22 @@ def test_two_roundings_differ_by_design(spark):
     per_line = items.agg(F.sum(line_revenue()).alias("s")).first()["s"]
     once = items.agg(round_cents(F.sum(line_amount())).alias("s")).first()["s"]
     assert str(per_line) == "0.10" and str(once) == "0.09"
+
+
+def test_results_do_not_depend_on_partition_count(spark, odd_dir):
+    from spokewise.plans import customers, portfolio
+    jobs = [reports.sales_by_store, customers.customer_features, portfolio.portfolio_master, reports.daily_revenue]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(tuple(r) for r in job(spark, odd_dir).collect()) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_fact_plan_never_gathers_rows_in_one_partition(spark, sf_dir):
+    plan = sales.build_sales_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan

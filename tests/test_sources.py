@@ -70,3 +70,17 @@ def test_load_fails_on_a_planted_violation_and_keeps_tables(spark, odd_dir, tmp_
     with pytest.raises(LoadError):
         load_store_tables_into(spark, str(bad_dir), target, database="load_test")
     assert spark.table("load_test.brands").inputFiles() == before
+
+
+def test_absent_columns_get_defaults_and_nulls_stay(spark):
+    from spokewise.sources.tables import cast_to_declared
+    items = spark.createDataFrame([(1, 1, 5, 2, "3.00")], "order_id long, item_id int, product_id long, "
+                                                         "quantity int, list_price string")
+    row = cast_to_declared(items, "order_items").first()
+    assert str(row.discount) == "0.00" and str(row.list_price) == "3.00"
+    staff = spark.createDataFrame([(1, "a", "b", "e", None, None)], "staff_id long, first_name string, "
+                                  "last_name string, email string, phone string, active smallint")
+    row = cast_to_declared(staff, "staffs").first()
+    assert row.active is None and row.store_id is None
+    stocks = spark.createDataFrame([(1, 2)], "store_id long, product_id long")
+    assert cast_to_declared(stocks, "stocks").first().quantity == 0
