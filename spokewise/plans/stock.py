@@ -50,12 +50,15 @@ def group_stock(tables: RetailTables) -> DataFrame:
     of the group."""
     stocks = tables.table("stocks")
     groups = product_names(tables).select("product_id", *GROUP)
-    n_stores = tables.table("stores").agg(F.count_distinct("store_id").alias("_stores"))
+    stores = tables.dimension("stores", tables.table("stores").select("store_id").distinct())
+    n_stores = stores.agg(F.count(F.lit(1)).alias("_stores"))
     rows = stocks.join(groups, "product_id")
-    per = rows.groupBy(*GROUP).agg(
+    # Only stores of the stores table count as having a record.
+    known = rows.join(stores.withColumn("_known", F.lit(True)), "store_id", "left")
+    per = known.groupBy(*GROUP).agg(
         F.sum("quantity").cast("bigint").alias("units_on_hand"),
         F.count_if(F.col("quantity") == 0).alias("stores_out_of_stock"),
-        F.count_distinct("store_id").alias("_stocked"))
+        F.count_distinct(F.when(F.col("_known"), F.col("store_id"))).alias("_stocked"))
     return per.crossJoin(F.broadcast(n_stores)).select(
         *GROUP, "units_on_hand", "stores_out_of_stock",
         (F.col("_stores") - F.col("_stocked")).alias("stores_without_record"))
@@ -79,7 +82,8 @@ REORDER_CANDIDATES_STOCK_SQL = f"""WITH rp AS ({REORDER_PRIORITY_SQL}),
 g AS (SELECT p.product_id, p.product_name, c.category_name, b.brand_name
       FROM products p JOIN categories c ON p.category_id = c.category_id JOIN brands b ON p.brand_id = b.brand_id),
 st AS (SELECT g.product_name, g.category_name, g.brand_name, sum(s.quantity) AS units,
-              count(*) FILTER (WHERE s.quantity = 0) AS outs, count(DISTINCT s.store_id) AS stocked
+              count(*) FILTER (WHERE s.quantity = 0) AS outs,
+              count(DISTINCT s.store_id) FILTER (WHERE s.store_id IN (SELECT store_id FROM stores)) AS stocked
        FROM (SELECT DISTINCT * FROM stocks) s JOIN g ON s.product_id = g.product_id
        GROUP BY ALL)
 SELECT rp.product_name, rp.category_name, rp.brand_name, rp.urgency_score,

@@ -66,3 +66,17 @@ def test_staff_levels_laws_and_cycle(spark):
     cyc = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "staff_id long, manager_id long")
     with pytest.raises(Exception):
         staff.reporting_levels_of(cyc, max_depth=10).collect()
+
+
+def test_stores_without_record_ignores_unknown_stores(spark, tmp_path):
+    # Made-up tables: one product stocked in store 1 and in a store 9 that is not in the stores table.
+    from decimal import Decimal
+    from spokewise import schemas
+    from spokewise.sources.tables import RetailTables
+    rows = {"brands": [(1, "B")], "categories": [(1, "C")], "stores": [(1, "S1", None, None, None, None, None, None),
+                                                                     (2, "S2", None, None, None, None, None, None)],
+            "products": [(10, "P", 1, 1, 2020, Decimal("5.00"))], "stocks": [(1, 10, 0), (9, 10, 3)]}
+    for t, r in rows.items():
+        spark.createDataFrame(r, schemas.table_ddl(t)).write.parquet(f"{tmp_path}/{t}.parquet")
+    got = stock.group_stock(RetailTables(spark, str(tmp_path))).first()
+    assert (got.units_on_hand, got.stores_out_of_stock, got.stores_without_record) == (3, 1, 1)
