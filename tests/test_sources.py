@@ -84,3 +84,35 @@ def test_absent_columns_get_defaults_and_nulls_stay(spark):
     assert row.active is None and row.store_id is None
     stocks = spark.createDataFrame([(1, 2)], "store_id long, product_id long")
     assert cast_to_declared(stocks, "stocks").first().quantity == 0
+
+
+def test_csv_load_decodes_quotes_and_reads_zero_as_null_only_where_asked(spark, tmp_path):
+    from spokewise.plans.loading import load_store_tables_into
+    # Made-up CSV extracts of the nine tables.
+    files = {
+        "brands": "brand_id,brand_name\n1,Trek\n",
+        "categories": "category_id,category_name\n1,Kids\n",
+        "stores": "store_id,store_name,phone,email,street,city,state,zip_code\n1,Main,,,,,NY,01234\n",
+        "staffs": "staff_id,first_name,last_name,email,phone,active,store_id,manager_id\n"
+                  "1,Ann,Lee,a@x,,1,1,0\n2,Bob,Ray,b@x,,1,1,1\n",
+        "products": "product_id,product_name,brand_id,category_id,model_year,list_price\n"
+                    '1,"Kid 16"" - X",1,1,2020,10.00\n',
+        "stocks": "store_id,product_id,quantity\n1,1,0\n",
+        "customers": "customer_id,first_name,last_name,phone,email,street,city,state,zip_code\n"
+                     "1,Al,Bo,,,,Town,NY,00501\n",
+        "store_orders": "order_id,customer_id,order_status,order_date,required_date,shipped_date,store_id,staff_id\n"
+                        "1,1,1,2024-01-01,2024-01-03,0,1,2\n",
+        "order_items": "order_id,item_id,product_id,quantity,list_price,discount\n1,1,1,1,10.00,0.10\n",
+    }
+    src = tmp_path / "csv"
+    src.mkdir()
+    for t, text in files.items():
+        (src / f"{t}.csv").write_text(text)
+    out = load_store_tables_into(spark, str(src), str(tmp_path / "tables"), database="csv_load", fmt="csv",
+                                 null_tokens={"store_orders": "0"})
+    assert {r.table_name: r.rows_written for r in out.collect()}["products"] == 1
+    assert spark.table("csv_load.products").first().product_name == 'Kid 16" - X'
+    assert spark.table("csv_load.store_orders").first().shipped_date is None
+    assert spark.table("csv_load.stocks").first().quantity == 0
+    assert spark.table("csv_load.staffs").filter("staff_id = 1").first().manager_id == 0
+    assert spark.table("csv_load.stores").first().zip_code == "01234"
