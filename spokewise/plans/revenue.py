@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import calendar_columns, mode_or
-from ..operators.ranking import chronological_positions, with_globals
+from ..operators.ranking import chronological_positions
 from .reports import FACTS_CTE
 from .sales import facts_of
 
