@@ -58,3 +58,21 @@ def test_value_model_report_and_drivers(spark, sf_dir):
     names = {r.feature for r in drv}
     assert len(drv) <= 12 and all(n in portfolio.NUMERIC_FEATURES or n.startswith(("category_name_", "brand_name_"))
                                   for n in names)
+
+
+def test_classifiers_beat_the_majority_class_on_held_out_rows(spark, sf_dir):
+    churn = {r.label: r for r in models.churn_model_report(spark, sf_dir).collect()}
+    n = churn["accuracy"].support
+    majority = max(churn["0"].support, churn["1"].support) / n
+    assert churn["accuracy"].f1 >= majority
+    value = {r.label: r for r in models.product_value_model_report(spark, sf_dir).collect()}
+    n = value["accuracy"].support
+    majority = max(value["0"].support, value["1"].support) / n
+    assert value["accuracy"].f1 >= majority
+
+
+def test_revenue_holdout_quality(spark, sf_dir):
+    m = models.revenue_holdout_metrics(spark, sf_dir).first()
+    frame_rows = sum(1 for _ in models.revenue_frame(spark, sf_dir).select("order_id").collect())
+    assert m.test_rows == -(-frame_rows // 5) and m.train_rows + m.test_rows == frame_rows
+    assert m.mae >= 0 and m.r2 > 0.5
