@@ -47,7 +47,7 @@ def orders_with_names(tables: RetailTables, keep=()) -> DataFrame:
     """
     orders = tables.table("store_orders").select(
         "order_id", "customer_id", "order_status", "order_date", "shipped_date", "store_id", "staff_id")
-    customers = tables.table("customers").select(
+    customers = tables.distinct_rows("customers", "customer_id", "first_name", "last_name", "city", "state").select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name"), "city", "state")
     stores = tables.dimension("stores", tables.table("stores").select("store_id", "store_name"))
     staffs = tables.dimension("staffs", tables.table("staffs").select(

@@ -75,6 +75,16 @@ class RetailTables:
             return df
         return df.dropDuplicates(list(schemas.PRIMARY_KEYS[table]))
 
+    def distinct_rows(self, table: str, *cols) -> DataFrame:
+        """Distinct rows of the named columns of a table.
+
+        For a join that needs a few columns of a wide table: only those
+        columns are shuffled, and the dedup stays a hash aggregation even for
+        text columns.
+        """
+        df = self.raw(table).select(*cols)
+        return df if table in self.once_tables else df.distinct()
+
     # -- bounded broadcast of dimension tables ---------------------------
     def dimension_rows(self) -> dict[str, int]:
         """Row counts of all dimension tables, computed in one job."""

@@ -67,7 +67,7 @@ def sales_facts_stream(orders: DataFrame, lines: DataFrame, tables: RetailTables
         "order_id", "customer_id", "order_status", "order_date", "shipped_date", "store_id", "staff_id")
     li = distinct_lines(lines).withColumnRenamed("order_id", "line_order_id")
     joined = li.join(o, F.col("line_order_id") == F.col("order_id"), "inner").drop("line_order_id")
-    customers = tables.table("customers").select(
+    customers = tables.distinct_rows("customers", "customer_id", "first_name", "last_name", "city", "state").select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name"), "city", "state")
     stores = tables.dimension("stores", tables.table("stores").select("store_id", "store_name"))
     staffs = tables.dimension("staffs", tables.table("staffs").select(
