@@ -13,8 +13,8 @@ per table (``<dir>/<table>.parquet``). It hands out each table two ways:
   which adaptive execution may split when one key is hot.
 
 Dimension tables are broadcast only after their row count has been checked
-against ``MAX_BROADCAST_ROWS`` (one small job for all six); beyond the bound
-joins fall back to shuffle joins.
+against ``MAX_BROADCAST_ROWS`` (a count read from the file footers, once per
+table); beyond the bound joins fall back to shuffle joins.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ class RetailTables:
         self.data_dir = data_dir.rstrip("/")
         self.fmt = fmt
         self.max_broadcast_rows = max_broadcast_rows
-        self._dimension_rows: dict[str, int] | None = None
+        self._dimension_rows: dict[str, int] = {}
 
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.{self.fmt}"
@@ -86,24 +86,16 @@ class RetailTables:
         return df if table in self.once_tables else df.distinct()
 
     # -- bounded broadcast of dimension tables ---------------------------
-    def dimension_rows(self) -> dict[str, int]:
-        """Row counts of all dimension tables, computed in one job."""
-        if self._dimension_rows is None:
-            parts = [self.raw(t).select(F.lit(t).alias("t")) for t in schemas.DIMENSION_TABLES]
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
-            rows = union.groupBy("t").count().collect()
-            counts = {t: 0 for t in schemas.DIMENSION_TABLES}
-            counts.update({r["t"]: r["count"] for r in rows})
-            self._dimension_rows = counts
-        return self._dimension_rows
+    def dimension_rows(self, table: str) -> int:
+        """Row count of a dimension table, counted once on first use."""
+        if table not in self._dimension_rows:
+            self._dimension_rows[table] = self.raw(table).count()
+        return self._dimension_rows[table]
 
     def dimension(self, table: str, df: DataFrame | None = None) -> DataFrame:
         """A dimension table (distinct rows), broadcast when its size allows."""
         df = self.table(table) if df is None else df
-        if table in schemas.DIMENSION_TABLES and \
-                self.dimension_rows()[table] <= self.max_broadcast_rows:
+        if table in schemas.DIMENSION_TABLES and self.dimension_rows(table) <= self.max_broadcast_rows:
             return F.broadcast(df)
         return df
 
