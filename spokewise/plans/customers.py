@@ -232,3 +232,42 @@ def rfm_scores_of(features: DataFrame, accuracy: int = RFM_ACCURACY) -> DataFram
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores of every customer."""
     return rfm_scores_of(customer_features(spark, data_dir))
+
+
+def cohort_retention_of(sales: DataFrame) -> DataFrame:
+    """Customers of each first-order month still ordering in later months.
+
+    cohort_month = month of a customer's first order; for each month with
+    orders from the cohort: months_since (0 for the cohort month), active
+    customers, the cohort's size and the active share. Customers are
+    customer_name groups, as in the customer features. Each step aggregates
+    distinct (customer, month) pairs, so no customer's orders meet in one task.
+    """
+    months = sales.select("customer_name", F.trunc("order_date", "month").alias("_m")).distinct()
+    first = months.groupBy("customer_name").agg(F.min("_m").alias("_cohort"))
+    sizes = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (months.join(first, "customer_name").groupBy("_cohort", "_m")
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    return (active.join(sizes, "_cohort")
+            .select(F.date_format("_cohort", "yyyy-MM").alias("cohort_month"),
+                    F.date_format("_m", "yyyy-MM").alias("month"),
+                    F.months_between("_m", "_cohort").cast("int").alias("months_since"),
+                    "active_customers", "cohort_size",
+                    (F.col("active_customers") / F.col("cohort_size")).alias("retention")))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of customer cohorts by first-order month."""
+    return cohort_retention_of(facts_of(spark, data_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""{FACTS_CTE},
+m AS (SELECT DISTINCT customer_name, date_trunc('month', order_date) AS m FROM f),
+c AS (SELECT customer_name, min(m) AS cohort FROM m GROUP BY customer_name),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort),
+a AS (SELECT c.cohort, m.m, count(*) AS active_customers FROM m JOIN c USING (customer_name) GROUP BY ALL)
+SELECT strftime(a.cohort, '%Y-%m') AS cohort_month, strftime(a.m, '%Y-%m') AS month,
+       CAST(date_diff('month', a.cohort, a.m) AS INTEGER) AS months_since, a.active_customers, s.cohort_size,
+       CAST(a.active_customers AS DOUBLE) / s.cohort_size AS retention
+FROM a JOIN s USING (cohort)
+"""
