@@ -1,4 +1,5 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -53,8 +54,11 @@ def test_load_fails_on_a_planted_violation_and_keeps_tables(spark, odd_dir, tmp_
     src = tmp_path / "src"
     src.mkdir()
     for t in schemas.TABLE_NAMES:
-        shutil.copytree(f"{odd_dir}/{t}.parquet", src / f"{t}.parquet") if (
-            __import__("os").path.isdir(f"{odd_dir}/{t}.parquet")) else shutil.copy(f"{odd_dir}/{t}.parquet", src)
+        source = Path(odd_dir) / f"{t}.parquet"
+        if source.is_dir():
+            shutil.copytree(source, src / source.name)
+        else:
+            shutil.copy(source, src)
     target = str(tmp_path / "tables")
     ok = {r.table_name: (r.rows_read, r.rows_written) for r in
           load_store_tables_into(spark, str(src), target, database="load_test").collect()}
