@@ -23,16 +23,15 @@ NOMINAL_FEATURES = ("favourite_category", "favourite_state")
 CHURN_DAYS = 365
 
 
-def customer_features_of(sales: DataFrame, key=("customer_name",)) -> DataFrame:
-    """Per customer: distinct orders, revenue, per-line means, recency, modes.
+def customer_aggregates(sales: DataFrame, key=("customer_name",)) -> DataFrame:
+    """Per customer: distinct orders, revenue, per-line means, last order date
+    (``_last``) and favourite category and state.
 
     Means are exact ratios rounded once to double. The distinct order count is
     planned as a two-level aggregation keyed by (customer, order_id) first,
     so a customer with a huge share of orders is still spread over tasks.
-    The per-customer table is materialized once, so the snapshot date (its
-    latest order date) and the rows come from one pass over the facts.
     """
-    per_customer = sales.groupBy(*key).agg(
+    return sales.groupBy(*key).agg(
         F.count_distinct("order_id").alias("total_orders"),
         money_sum("revenue").alias("total_revenue"),
         exact_mean("revenue", 2).alias("avg_revenue"),
@@ -42,7 +41,16 @@ def customer_features_of(sales: DataFrame, key=("customer_name",)) -> DataFrame:
         mode_or("category_name", "Unknown").alias("favourite_category"),
         mode_or("state", "Unknown").alias("favourite_state"),
     )
-    out = with_globals(materialize(per_customer), F.max("_last").alias("_snapshot"))
+
+
+def customer_features_of(sales: DataFrame, key=("customer_name",)) -> DataFrame:
+    """Customer features with days since the last order up to the snapshot date.
+
+    The per-customer table is materialized once, so the snapshot date (its
+    latest order date) and the rows come from one pass over the facts.
+    """
+    per_customer = materialize(customer_aggregates(sales, key))
+    out = with_globals(per_customer, F.max("_last").alias("_snapshot"))
     return out.select(
         *key, "total_orders", "total_revenue", "avg_revenue", "avg_discount", "avg_quantity",
         F.datediff("_snapshot", "_last").alias("days_since_order"),

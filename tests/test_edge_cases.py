@@ -115,3 +115,25 @@ def test_validation_gate_fails_on_no_rows_and_null_discount(spark, tmp_path):
                                "list_price decimal(10,2), discount decimal(4,2)")
     row = sales.validation_summary(df).first()
     assert row.null_discounts == 1 and row.passed is False
+
+
+def test_hot_customer_is_aggregated_in_two_levels_and_right(spark, tmp_path):
+    import re
+    # Made-up data: customer 1 places a third of all orders.
+    custs = [_cust(i, f"F{i}", f"L{i}") for i in range(1, 31)]
+    orders, items = [], []
+    for o in range(1, 301):
+        cust = 1 if o % 3 == 0 else 2 + o % 29
+        orders.append(_order(o, cust, D(2024, 1, 1) + dt.timedelta(days=o % 50)))
+        items += [_line(o, 1, 10 + o % 3, 1 + o % 2, "3.00", "0.05"), _line(o, 2, 10, 1, "2.00", "0.10")]
+    d = _tables(spark, tmp_path / "hot", orders, items, custs)
+    feats = customers.customer_features(spark, d)
+    got = {r.customer_name: r for r in feats.collect()}
+    hot = got["F1 L1"]
+    mine = [o for o in orders if o[1] == 1]
+    lines = [i for i in items if i[0] in {o[0] for o in mine}]
+    assert hot.total_orders == len(mine) == 100
+    assert hot.total_revenue == sum(Decimal(round(q * p * (1 - disc), 2)) for _, _, _, q, p, disc in lines)
+    assert hot.avg_quantity == sum(i[3] for i in lines) / len(lines)
+    plan = customers.customer_aggregates(sales.facts_of(spark, d))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[customer_name#\d+, order_id#\d+L?\]", plan)
