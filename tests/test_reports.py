@@ -87,3 +87,12 @@ def test_results_do_not_depend_on_partition_count(spark, odd_dir):
 def test_fact_plan_never_gathers_rows_in_one_partition(spark, sf_dir):
     plan = sales.build_sales_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_fact_plan_broadcasts_products_and_spreads_lines(spark, sf_dir):
+    import re
+    plan = sales.build_sales_summary(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    # The product dimension is broadcast, so a hot product never forms a shuffle partition.
+    assert re.search(r"BroadcastHashJoin \[product_id#\d+L\]", plan)
+    # Lines are deduplicated by a shuffle on their whole key, which spreads a huge order.
+    assert re.search(r"hashpartitioning\(order_id#\d+L, item_id#\d+, \d+\)", plan)
