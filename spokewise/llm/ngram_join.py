@@ -225,8 +225,12 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col:
 def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     """Components of the candidates, from exact comparisons."""
     spark = shared.sparkSession
-    place = F.row_number().over(Window.partitionBy("signature").orderBy("set_id"))
-    left = written(shared.withColumn("place", place).withColumn("component", F.col("set_id")))
+    # Sets that share most with others come first: variants of one text link through it, not to each other.
+    known = written(shared.join(shared.groupBy("signature").count(), "signature")
+                    .groupBy("set_id").agg(F.sum("count").alias("shares")))
+    place = F.row_number().over(Window.partitionBy("signature").orderBy(F.desc("shares"), "set_id"))
+    left = written(shared.join(known, "set_id").select("signature", "set_id", place.alias("place"),
+                                                       F.col("set_id").alias("component")))
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
     low, high = 1, 1
