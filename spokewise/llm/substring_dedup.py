@@ -37,18 +37,37 @@ _BASE = 0x9E3779B97F4A7C15
 _LAST = np.iinfo(np.int64).max
 
 BLOCKS = "block long, ids array<long>, sizes binary, data binary"
-PIECES = "segment int, block long, lengths binary, owners binary, data binary"
+PIECES = "segment int, block long, keys binary, lengths binary, owners binary, data binary"
 FOUND = "segment int, block long, counts binary"
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, length) -> np.ndarray:
-    """64-bit hashes of the strings of ``length`` bytes at ``start``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    found = (sums[start + length] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)[start]
-    for _ in range(2):
-        found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return found ^ (found >> np.uint64(32))
+class _Hashes:
+    """64-bit hashes of any substrings of ``data``, from running sums."""
+
+    def __init__(self, data: np.ndarray, powers: tuple[np.ndarray, np.ndarray] | None = None):
+        up, self.down = powers or _both_powers(len(data))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self.sums[1:])
+
+    @staticmethod
+    def _mixed(found: np.ndarray) -> np.ndarray:
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(0xD6E8FEB86659FD93)
+        found ^= found >> np.uint64(32)
+        return found
+
+    def of(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return self._mixed((self.sums[start + size] - self.sums[start]) * self.down[start])
+
+    def all(self, size: int) -> np.ndarray:
+        """Of the strings of one size at every place."""
+        found = self.sums[size:] - self.sums[:-size]
+        found *= self.down[:len(found)]
+        return self._mixed(found)
+
+
+def _both_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n + 1)
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -106,6 +125,7 @@ class _Block:
         starts, keys, counts, hashes = [], [], [], []
         docs = np.searchsorted(self.ends, np.arange(0, len(self.data), 2 << 20), side="right")
         edges = np.unique(np.append(self.ends[np.unique(docs)] if len(self.data) else [], [0, len(self.data)])).astype(int)
+        self.powers = _both_powers(int(np.diff(edges).max(initial=0)))
         for a, b in zip(edges, edges[1:]):
             for out, more in zip((starts, keys, counts, hashes), self._fragments(a, b)):
                 out.append(more)
@@ -120,7 +140,8 @@ class _Block:
         n = len(data) - self.length + 1
         if n <= 0:
             return [np.zeros(0, k) for k in (np.int64, np.uint64, np.int64, np.uint64)]
-        least = _hashes(data, np.arange(len(data) - SEED_BYTES + 1), SEED_BYTES)
+        hashes = _Hashes(data, self.powers)
+        least = hashes.all(SEED_BYTES)
         reach = 1
         while reach < span:
             step = min(reach, span - reach)
@@ -139,7 +160,7 @@ class _Block:
         start = np.flatnonzero(new)
         count = np.diff(np.append(start, n))
         start, count = start[inside[start]], count[inside[start]]
-        return start + a, least[start], count, _hashes(data, start, count + self.length - 1)
+        return start + a, least[start], count, hashes.of(start, count + self.length - 1)
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct smallest hashes, and how many documents have each."""
@@ -164,6 +185,24 @@ def _pick(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return data[np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def _least_owner(data: np.ndarray, size: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
+    """For every string of ``length`` bytes in the fragments, the smallest owner of a fragment that has it."""
+    # Zero closes each fragment; UTF-8 has no byte 255, so all others fit one higher.
+    closed, inside = np.zeros(len(data) + len(size), np.uint8), np.ones(len(data) + len(size), bool)
+    ends = np.cumsum(size + 1)
+    inside[ends - 1] = False
+    closed[inside] = data + 1
+    order, group = repeated_prefixes(closed, length)
+    strings = size - length + 1
+    whole = _pick(np.arange(len(closed)), ends - size - 1, strings)
+    own = np.full(len(closed), _LAST)
+    own[whole] = np.repeat(owner, strings)
+    least = np.minimum.reduceat(own[order], np.flatnonzero(np.append(True, group[1:] != group[:-1])))
+    of = np.empty(len(closed), np.int64)
+    of[order] = least[group]
+    return of[whole]
+
+
 def _repeats(length: int):
     """For every string of every fragment of a segment, the smallest id of a document that has it."""
     def run(table: pa.Table) -> pa.Table:
@@ -171,24 +210,21 @@ def _repeats(length: int):
         size = np.concatenate([unpacked(r["lengths"]) for r in rows])
         owner = np.concatenate([unpacked(r["owners"]) for r in rows])
         data = np.frombuffer(b"".join(zstandard.decompress(r["data"]) for r in rows), np.uint8)
+        key = np.concatenate([np.cumsum(unpacked(r["keys"], np.uint64), dtype=np.uint64) for r in rows])
         start = np.cumsum(size) - size
-        _, one, same = np.unique(_hashes(data, start, size), return_index=True, return_inverse=True)
+        _, one, same = np.unique(_Hashes(data).of(start, size), return_index=True, return_inverse=True)
         least = np.full(len(one), _LAST)
         np.minimum.at(least, same, owner)
-        # Zero closes each fragment; UTF-8 has no byte 255, so all others fit one higher.
-        closed = np.zeros(int((size[one] + 1).sum()), np.uint8)
-        begin = np.cumsum(size[one] + 1) - size[one] - 1
-        full = np.ones(len(closed), bool)
-        full[begin + size[one]] = False
-        closed[full] = _pick(data, start[one], size[one]) + 1
-        order, group = repeated_prefixes(closed, length)
         strings = size[one] - length + 1
-        whole = np.repeat(begin - (np.cumsum(strings) - strings), strings) + np.arange(int(strings.sum()))
-        own = np.full(len(closed), _LAST)
-        own[whole] = np.repeat(least, strings)
-        first = np.minimum.reduceat(own[order], np.flatnonzero(np.append(True, group[1:] != group[:-1])))
-        of = np.empty(len(closed), np.int64)
-        of[order] = first[group]
+        begin = np.cumsum(strings) - strings
+        of = np.repeat(least, strings)
+        # Equal strings have one key, so a fragment that is alone with its key has nothing to be compared with.
+        _, kin, many = np.unique(key[one], return_inverse=True, return_counts=True)
+        several = np.flatnonzero(many[kin] > 1)
+        if len(several):
+            places = _pick(np.arange(len(of)), begin[several], strings[several])
+            of[places] = _least_owner(_pick(data, start[one[several]], size[one[several]]), size[one[several]],
+                                      least[several], length)
         answers, edges = [], np.cumsum([0, *[len(unpacked(r["lengths"])) for r in rows]])
         for r, a, b in zip(rows, edges, edges[1:]):
             n = size[a:b] - length + 1
@@ -239,9 +275,9 @@ def covered(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_
 
     blocks = written(rows_by_key(docs, later, "left_anti", id_col, text_col)
                      .select(F.col(id_col).cast("long"), text).mapInArrow(gather, BLOCKS))
-    segments = max(1, 3 * blocks.count())
+    segments = max(1, 4 * blocks.count())
     asked = pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-    pieces = pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("lengths", pa.binary()),
+    pieces = pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("lengths", pa.binary()),
                         ("owners", pa.binary()), ("data", pa.binary())])
 
     def ask(batches):
@@ -263,7 +299,8 @@ def covered(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_
                                 np.arange(segments + 1))
         size = block.count[one] + length - 1
         return pa.Table.from_pylist([
-            {"segment": i, "block": row["block"], "lengths": packed(size[a:b]), "owners": packed(owner[a:b]),
+            {"segment": i, "block": row["block"], "keys": packed(np.diff(block.key[one[a:b]], prepend=np.uint64(0))),
+             "lengths": packed(size[a:b]), "owners": packed(owner[a:b]),
              "data": zstandard.compress(_pick(block.data, block.start[one[a:b]], size[a:b]).tobytes(), 1)}
             for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b], pieces)
 
