@@ -160,7 +160,8 @@ class _Block:
         start = np.flatnonzero(new)
         count = np.diff(np.append(start, n))
         start, count = start[inside[start]], count[inside[start]]
-        return start + a, least[start], count, hashes.of(start, count + self.length - 1)
+        # Smallest hashes crowd near zero; mixed once more, they spread evenly over the segments.
+        return start + a, hashes._mixed(least[start]), count, hashes.of(start, count + self.length - 1)
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct smallest hashes, and how many documents have each."""
