@@ -4,9 +4,9 @@ Documents are dealt into partitions, and each is packed by best-fit
 decreasing: the longest piece first, each into the fullest sequence that still
 has room for it. Dual-feasible functions give a lower bound on the sequences
 that a partition needs. Where the packing meets it, no better one exists and
-the partition is done. Elsewhere the sequences that have room left are taken
-apart, and their documents are dealt out anew among fewer partitions, until
-one is left.
+the partition is done but for its emptiest sequence. Elsewhere all sequences
+that have room left are taken apart. Their documents are dealt out anew among
+fewer partitions, until one is left.
 """
 
 from __future__ import annotations
@@ -82,11 +82,12 @@ def _packer(capacity: int, turn: int, last: bool):
         part, lengths = table["_part"][0].as_py(), table["length"].to_numpy()
         sequence, offset, made = best_fit_decreasing(lengths, capacity)
         filled = np.bincount(sequence, weights=lengths, minlength=made)
-        certified = last or made == lower_bound(lengths, capacity)
+        # Even a certified partition passes its emptiest sequence on: joined, such remainders fill fewer.
+        settled = last or ((made == lower_bound(lengths, capacity)) & (sequence != np.argmin(filled)))
         return (table.drop_columns(["_part"])
                 .append_column("sequence_id", pa.array((turn << 59) + (part << 24) + sequence))
                 .append_column("offset", pa.array(offset))
-                .append_column("placed", pa.array(certified | (filled[sequence] == capacity))))
+                .append_column("placed", pa.array(settled | (filled[sequence] == capacity))))
 
     return one
 
