@@ -128,13 +128,10 @@ def predict_probability(model, df: DataFrame, name: str = "probability_1") -> Da
 def regression_metrics(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
     """rows, mean absolute error and R^2 = 1 - SSE / SST (NULL when SST is 0)."""
     a, p = F.col(actual), F.col(predicted)
+    # One pass, so that a model scores every row once.
     m = scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(a - p)).alias("mae"),
-                   F.sum((a - p) * (a - p)).alias("_sse"), F.avg(a).alias("_mean"))
-    # SST from deviations about the mean (more accurate than raw moments).
-    dev = scored.crossJoin(F.broadcast(m.select("_mean"))).agg(
-        F.sum((a - F.col("_mean")) * (a - F.col("_mean"))).alias("_sst"))
-    out = m.crossJoin(dev)
-    return out.select("rows", "mae", F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
+                   F.sum((a - p) * (a - p)).alias("_sse"), (F.var_pop(a) * F.count(a)).alias("_sst"))
+    return m.select("rows", "mae", F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
 def classification_report(scored: DataFrame, label: str, predicted: str, classes=(0, 1)) -> DataFrame:

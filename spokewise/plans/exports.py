@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from ..sources.files import write_csv
+from ..sources.files import CSV_READ_OPTIONS, write_csv
 from . import models, portfolio, timeseries
 from .sales import pinned_facts
 
@@ -64,7 +64,7 @@ def export_analyses(spark: SparkSession, data_dir: str, out_dir: str, groups=("r
             for name, df in GROUPS[g](spark, data_dir).items():
                 path = write_csv(df.coalesce(1) if name in SINGLE_FILE else df, f"{out_dir.rstrip('/')}/{name}")
                 written.append((name, path))
-    parts = [spark.read.option("header", "true").csv(p).agg(F.count(F.lit(1)).alias("rows"))
+    parts = [spark.read.options(**CSV_READ_OPTIONS).csv(p).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table_name"), F.lit(p).alias("path"), "rows") for n, p in written]
     out = parts[0]
     for p in parts[1:]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators.ranking import materialize
 from ..session import new_work_dir
 from ..sources.files import latest_version, read_csv_table, read_sales_csv, write_csv, write_version
 from ..sources.tables import RetailTables, cast_to_declared
@@ -89,11 +90,12 @@ def load_store_tables_into(spark: SparkSession, source_dir: str, target_dir: str
     raw = read_raw_tables(spark, source_dir, fmt, null_tokens)
     staged = {t: write_version(df.distinct(), f"{target_dir.rstrip('/')}/{t}", "parquet") for t, df in raw.items()}
     written = {t: spark.read.parquet(path) for t, path in staged.items()}
-    problems = load_problems(written).limit(max_reported).collect()
-    blocking = [p for p in problems if p["check"] != "reported orphan"]
-    for p in problems:
-        if p["check"] == "reported orphan":
-            log.warning("orphan reference kept: %s %s (%s rows)", p["table_name"], p["detail"], p["rows"])
+    problems = materialize(load_problems(written))
+    harmless = F.col("check") == "reported orphan"
+    # The limit shortens the messages only: blocking problems are told apart before it.
+    blocking = problems.where(~harmless).limit(max_reported).collect()
+    for p in problems.where(harmless).limit(max_reported).collect():
+        log.warning("orphan reference kept: %s %s (%s rows)", p["table_name"], p["detail"], p["rows"])
     if blocking:
         raise LoadError("load checks failed; no table replaced: " +
                         "; ".join(f"{p['check']} {p['table_name']} {p['detail']} x{p['rows']}" for p in blocking))

@@ -65,7 +65,9 @@ def test_staff_levels_laws_and_cycle(spark):
     assert got == {1: (0, 1, 3), 2: (1, 1, 2), 3: (2, 1, 0), 4: (2, 1, 0), 5: (0, 5, 0), 6: (0, 6, 0)}
     cyc = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "staff_id long, manager_id long")
     with pytest.raises(Exception):
-        staff.reporting_levels_of(cyc, max_depth=10).collect()
+        staff.reporting_levels_of(cyc).collect()
+    chain = spark.createDataFrame([(i, i - 1) for i in range(1, 151)], "staff_id long, manager_id long")
+    assert {r.staff_id: r.level for r in staff.reporting_levels_of(chain).collect()} == {i: i - 1 for i in range(1, 151)}
 
 
 def test_stores_without_record_ignores_unknown_stores(spark, tmp_path):
