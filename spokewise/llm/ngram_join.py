@@ -30,7 +30,7 @@ ships_with_tasks(__name__)
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Signatures that one task sorts at a time.
-SIGNATURES_PER_TASK = 2_000_000
+SIGNATURES_PER_TASK = 500_000
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
