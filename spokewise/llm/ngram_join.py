@@ -10,8 +10,9 @@ For every band the cheaper of the two is taken. What agrees is a candidate,
 and candidates are compared on their full sets.
 
 Copies are one set from the start. Among candidates that share a segment, each
-is compared with few representatives, then only with those that no link
-connects it to yet, so that large groups never become all their pairs.
+is compared with one hub, then only with those that changed the hub's members
+in a like way and that no link connects it to yet, so that large groups never
+become all their pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import row_key, rows_by_key, ships_with_tasks, sized, text_or_empty, written
@@ -223,40 +224,87 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col:
 
 
 def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
-    """Components of the candidates, from exact comparisons."""
-    spark = shared.sparkSession
-    # Sets that share most with others come first: variants of one text link through it, not to each other.
+    """Components of the candidates, from exact comparisons.
+
+    Every set is compared with the hub of each of its signatures, the set that
+    shares most with others. Two sets x and y differ in what exactly one of
+    them changed against their hub. If they changed nothing alike and are
+    similar, both are similar to the hub, so they are connected already. Any
+    other similar pair shares changes, and enough of them that one is among the
+    first few (`_changes`). Variants of one text, each changed in its own
+    way, thus never meet in pairs.
+    """
+    per_cent = round(100 * threshold)
     known = written(shared.join(shared.groupBy("signature").count(), "signature")
                     .groupBy("set_id").agg(F.sum("count").alias("shares")))
-    place = F.row_number().over(Window.partitionBy("signature").orderBy(F.desc("shares"), "set_id"))
-    left = written(shared.join(known, "set_id").select("signature", "set_id", place.alias("place"),
-                                                       F.col("set_id").alias("component")))
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
+    hubs = shared.join(known, "set_id").groupBy("signature").agg(F.max_by("set_id", F.struct("shares", "set_id")).alias("hub"))
+    pairs = written(shared.join(hubs, "signature").where("hub != set_id").select(
+        F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct())
+    compared = written(_changes(_with_members(pairs, full), per_cent))
+    links = compared.where("linked").select("a", "b")
+    groups = components(links)
+
+    # Changes that are the first few of one set at least, with all sets that made them.
+    changes = compared.join(compared.groupBy("a").count().where("count > 1").select("a"), "a", "left_semi").select(
+        F.col("a").alias("hub"), F.col("b").alias("set_id"), "leading", F.posexplode("changes").alias("at", "change")).select(
+        "hub", "change", "set_id", (F.col("at") < F.col("leading")).alias("leads"))
+    met = changes.groupBy("hub", "change").agg(F.count(F.lit(1)).alias("sets"), F.max("leads").alias("led")).where("sets > 1 and led")
+    place = F.row_number().over(Window.partitionBy("hub", "change").orderBy(F.desc("leads"), F.desc("shares"), "set_id"))
+    left = written(changes.join(met.select("hub", "change"), ["hub", "change"]).join(known, "set_id").select(
+        "hub", "change", "set_id", "leads", place.alias("place")))
     low, high = 1, 1
-    while not left.isEmpty():
-        # Compare with the next few sets of each signature; skip what is connected already.
-        first = left.where(F.col("place").between(low, high)).select(
-            "signature", F.col("set_id").alias("a"), F.col("place").alias("_place"), F.col("component").alias("_group"))
-        pairs = written(left.join(first, "signature").where((F.col("place") > F.col("_place")) & (F.col("component") != F.col("_group")))
-                        .select("a", F.col("set_id").alias("b")).distinct())
-        a, b = F.col("members_a"), F.col("members_b")
-        joined = (pairs.join(full.select(F.col("set_id").alias("b"), F.col("members").alias("members_b")), "b")
-                  .join(full.select(F.col("set_id").alias("a"), F.col("members").alias("members_a")), "a"))
-        common = F.size(F.array_intersect(a, b))
-        per_cent = round(100 * threshold)
-        found = joined.where(F.least(F.size(a), F.size(b)) * 100 >= per_cent * F.greatest(F.size(a), F.size(b))).where(
-            100 * common >= per_cent * (F.size(a) + F.size(b) - common)).select("a", "b")
-        links = written(links.unionByName(found))
-        groups = components(links)
-        # A signature is settled when all its sets are connected or each was compared with all others.
-        left = left.select("signature", "set_id", "place").join(groups, F.col("set_id") == F.col("node"), "left").select(
-            "signature", "set_id", "place", F.coalesce("component", "set_id").alias("component"))
-        open_ = left.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                              F.max("place").alias("z")).where((F.col("x") != F.col("y")) & (F.col("z") > high + 1))
-        left = written(left.join(open_.select("signature"), "signature", "left_semi"))
+    while True:
+        # Go on where sets are not all connected and some that lead were not compared with the rest.
+        left = left.select("hub", "change", "set_id", "leads", "place").join(
+            groups, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
+        open_ = left.groupBy("hub", "change").agg(
+            F.min("component").alias("x"), F.max("component").alias("y"), F.count_if("leads").alias("leaders")).where(
+            (F.col("x") != F.col("y")) & (F.col("leaders") >= low))
+        left = written(left.join(open_.select("hub", "change"), ["hub", "change"], "left_semi"))
+        if left.isEmpty():
+            return groups
+        first = left.where(F.col("leads") & F.col("place").between(low, high)).select(
+            "hub", "change", F.col("set_id").alias("a"), F.col("place").alias("_place"), F.col("component").alias("_group"))
+        pairs = written(left.join(first, ["hub", "change"]).where(
+            (F.col("place") > F.col("_place")) & (F.col("component") != F.col("_group"))).select(
+            F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
+        found = written(_with_members(pairs, full).where(_similar(per_cent)).select("a", "b"))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
         low, high = high + 1, high * 4
-    return groups
+
+
+def _with_members(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    return (pairs.join(full.select(F.col("set_id").alias("b"), F.col("members").alias("members_b")), "b")
+            .join(full.select(F.col("set_id").alias("a"), F.col("members").alias("members_a")), "a"))
+
+
+def _similar(per_cent: int) -> Column:
+    a, b = F.size("members_a"), F.size("members_b")
+    common = F.size(F.array_intersect("members_a", "members_b"))
+    return (F.least(a, b) * 100 >= per_cent * F.greatest(a, b)) & (100 * common >= per_cent * (a + b - common))
+
+
+def _changes(pairs: DataFrame, per_cent: int) -> DataFrame:
+    """Every set b against its hub a: ``linked``, its first ``changes`` and how many of them are ``leading``.
+
+    Members that only b has come before those that it lacks, as additions are
+    rarer; then hashes decide. Let d be the most members in which b and a
+    similar set can differ. Similar sets that share changes share one of
+    the first d + 1 of both. Unless both are linked to the hub, it is also one
+    of the first ``leading`` of either the linked set or, with none linked, the
+    one with fewer changes. A linked set thus needs no changes after those.
+    """
+    a, b, changed = F.col("size_a"), F.col("size_b"), F.size("changes")
+    differ = F.floor((100 - per_cent) * b / F.lit(per_cent))
+    half = F.ceil(((100 + per_cent) * changed + (100 - per_cent) * (b - a)) / F.lit(2 * (100 + per_cent)))
+    found = pairs.select("a", "b", F.size("members_a").alias("size_a"), F.size("members_b").alias("size_b"), F.concat(
+        F.array_except("members_b", "members_a"), F.array_except("members_a", "members_b")).alias("changes")).select(
+        "*", ((100 + per_cent) * changed <= (100 - per_cent) * (a + b)).alias("linked"))
+    leading = F.greatest(F.lit(0), F.when(F.col("linked"), half).otherwise(F.least(half, F.floor(differ / 2) + 1)))
+    return found.select("a", "b", "linked", leading.alias("leading"), F.slice(
+        "changes", F.lit(1), F.when(F.col("linked"), leading).otherwise(differ + 1).cast("int")).alias("changes"))
 
 
 def without_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:

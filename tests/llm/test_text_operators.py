@@ -190,6 +190,26 @@ def test_similar_groups_lose_no_link(spark, n, threshold):
                 other[rng.randrange(len(other))] = f"v{rng.randrange(99)}"
             rows.append((len(rows), " ".join(other)))
     rows += [(len(rows), None), (len(rows) + 1, "  ")]
+    check_groups(spark, rows, n, threshold)
+
+
+@pytest.mark.parametrize("n, threshold", [(3, 0.9), (5, 0.8)])
+def test_variants_link_through_like_changes(spark, n, threshold):
+    """One text with a few out of few changes each: words replaced, left out or put in, some beyond the threshold."""
+    rng = random.Random(7 * n)
+    words = [f"w{i}" for i in range(130)]
+    changes = [(rng.randrange(130), rng.choice([[], ["x"], ["y", "z"], [f"v{i}" for i in range(12)]])) for i in range(14)]
+    rows = []
+    for i in range(200):
+        other = [[w] for w in words]
+        for at, what in rng.sample(changes, rng.randrange(1, 7)):
+            other[at] = what
+        rows.append((i, " ".join(w for part in other for w in part)))
+    check_groups(spark, rows, n, threshold)
+
+
+def check_groups(spark, rows, n, threshold):
+    """Compare groups with those found by comparing all pairs."""
     sets = {i: {tuple(w[k:k + n]) for k in range(len(w) - n + 1)} or ({tuple(w)} if w else set())
             for i, t in rows for w in [(t or "").split()]}
     group = {i: i for i in sets}
