@@ -245,7 +245,8 @@ def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     groups = components(links)
 
     # Changes that are the first few of one set at least, with all sets that made them.
-    changes = compared.join(compared.groupBy("a").count().where("count > 1").select("a"), "a", "left_semi").select(
+    several = written(compared.groupBy("a").count().where("count > 1").select("a"))
+    changes = compared.join(sized(several), "a", "left_semi").select(
         F.col("a").alias("hub"), F.col("b").alias("set_id"), "leading", F.posexplode("changes").alias("at", "change")).select(
         "hub", "change", "set_id", (F.col("at") < F.col("leading")).alias("leads"))
     met = changes.groupBy("hub", "change").agg(F.count(F.lit(1)).alias("sets"), F.max("leads").alias("led")).where("sets > 1 and led")
