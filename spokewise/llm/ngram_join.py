@@ -21,6 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ ships_with_tasks(__name__)
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Signatures that one task sorts at a time.
-SIGNATURES_PER_TASK = 500_000
+SIGNATURES_PER_TASK = 250_000
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -87,6 +88,11 @@ def layout(band: int, threshold: float) -> tuple[int, int, int]:
     return best[1:]
 
 
+def most_signatures(band: int, threshold: float) -> int:
+    """The most signatures that one set of a band has."""
+    return sum(math.prod(layout(b, threshold)[:2]) for b in (band, band + 1))
+
+
 def signatures(members: np.ndarray, threshold: float) -> np.ndarray:
     """Signatures of one sorted set, at least one of which every similar set shares.
 
@@ -118,13 +124,12 @@ def _per_batch(n: int, rows_of, schema: pa.Schema):
     """Apply ``rows_of(columns, sets)`` to runs of about 2 MB of text."""
     def run(batches):
         for batch in batches:
-            *columns, texts = (c.to_pylist() for c in batch.columns)
-            sizes = np.cumsum([len(t) for t in texts]) // (2 << 20)
-            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+            sizes = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64) // (2 << 20)
+            cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
             for a, b in zip(cuts, cuts[1:]):
                 if a < b:
-                    yield pa.RecordBatch.from_arrays(rows_of([c[a:b] for c in columns], ngram_sets(texts[a:b], n)),
-                                                     schema=schema)
+                    *columns, texts = (c.to_pylist() for c in batch.slice(a, b - a).columns)
+                    yield pa.RecordBatch.from_arrays(rows_of(columns, ngram_sets(texts, n)), schema=schema)
 
     return run
 
@@ -199,8 +204,10 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col:
         return [pa.array(np.concatenate(signed)), pa.array(np.repeat(np.array(ids, np.int64), [len(s) for s in signed]))]
 
     posting = pa.schema([("signature", pa.int64()), ("set_id", pa.int64())])
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    tasks = max(1, math.ceil(total * 3 * (1 - threshold) / SIGNATURES_PER_TASK))
+    # There are few bands, as their sizes grow by a factor.
+    band = F.floor(F.ln("size") / F.lit(-math.log(threshold)) + F.lit(1e-9)).cast("int")
+    total = sum(n_sets * most_signatures(b, threshold) for b, n_sets in sets.groupBy(band).count().collect())
+    tasks = max(1, math.ceil(total / SIGNATURES_PER_TASK))
     once = rows_by_key(docs, copies, "left_anti", id_col, text_col).select(text_or_empty(text_col))
     shared = written(once.mapInArrow(_per_batch(n, sign, posting), "signature long, set_id long")
                      .groupBy(F.pmod("signature", F.lit(tasks))).applyInArrow(_shared, "signature long, set_id long"))

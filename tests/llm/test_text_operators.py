@@ -225,6 +225,14 @@ def check_groups(spark, rows, n, threshold):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_signature_counts_are_bounded_by_size(threshold):
+    values = np.random.default_rng(7).integers(0, 2 ** 64, 5000, np.uint64)
+    for size in (1, 2, 3, 10, 100, 5000):
+        found = ngram_join.signatures(np.unique(values[:size]), threshold)
+        assert 0 < len(found) <= ngram_join.most_signatures(ngram_join.band_of(size, threshold), threshold)
+
+
 def test_repeated_prefixes_group_equal_strings():
     rng = random.Random(1)
     text = np.array([rng.randrange(1, 3) for _ in range(600)] + [0], np.uint8)
