@@ -65,12 +65,27 @@ def chronological_positions(df: DataFrame, date: str = "order_date", order_id: s
                             name: str = "position", total: str | None = None) -> DataFrame:
     """0-based rank by (date, order_id, item_id) over the whole table.
 
-    Buckets are (date, order_id >> bits): within a day the bucket grows with
-    order_id, so the bucket order agrees with the row order, and a bucket
-    holds the lines of at most 2**bits orders however hot the day is.
+    Rows are numbered inside blocks of a day, (date, order_id >> bits), which
+    hold the lines of at most 2**bits orders however hot the day is. To that
+    come the rows of the day's earlier blocks, summed up for each day by
+    itself, and those of earlier days, the only total over the whole table: it
+    has one row per calendar day. With ``total``, the table's row count is
+    added under that name.
     """
-    bucket = F.struct(F.col(date).alias("d"), F.shiftright(F.col(order_id), ids_per_bucket_bits).alias("s"))
-    return bucketed_positions(df, bucket, [F.col(order_id), F.col(item_id)], name=name, total=total)
+    # Structs, so that rows without a date or an order id join too.
+    b = df.withColumn("_day", F.struct(date)).withColumn(
+        "_block", F.struct(F.shiftright(F.col(order_id), ids_per_bucket_bits).alias("s")))
+    counts = b.groupBy("_day", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = counts.groupBy("_day").agg(F.sum("_rows").alias("_rows")).select(
+        "_day", F.coalesce(F.sum("_rows").over(before.orderBy("_day")), F.lit(0)).alias("_earlier_days"),
+        *([F.sum("_rows").over(Window.partitionBy()).alias(total)] if total else []))
+    blocks = counts.select("_day", "_block", F.coalesce(
+        F.sum("_rows").over(before.partitionBy("_day").orderBy("_block")), F.lit(0)).alias("_earlier_blocks"))
+    inside = F.row_number().over(Window.partitionBy("_day", "_block").orderBy(order_id, item_id))
+    return (b.join(blocks.join(F.broadcast(days), "_day"), ["_day", "_block"])
+            .withColumn(name, (F.col("_earlier_days") + F.col("_earlier_blocks") + inside - 1).cast("bigint"))
+            .drop("_day", "_block", "_earlier_days", "_earlier_blocks"))
 
 
 def seeded_hash(seed: int, *cols) -> Column:

@@ -3,7 +3,8 @@
 Each model is fitted on MLlib from features assembled in Spark (see
 `spokewise.operators.ml`). Fitted models are kept per session, data folder
 and settings, so the reports that share a model (backtest, forecast,
-importances; predictions, high-risk list, drivers) fit it once per session.
+importances; predictions, high-risk list, drivers) fit it once per session,
+and again once the folder's data has changed.
 
 What the models measure: each label is a function of its own inputs
 (revenue of quantity, price and discount; churn of days since the last
@@ -21,6 +22,7 @@ from ..operators.ml import (ForestParams, assemble, classification_report, fit_f
                             predict_probability, predict_regression, regression_metrics, training_stats)
 from ..operators.ranking import materialize
 from ..operators.splits import holdout_split, stratified_split
+from ..sources.tables import data_version
 from . import customers, portfolio
 from .revenue import NOMINAL, NUMERIC, N_SPLITS, forecast_inputs_of, model_frame_of, status_code, with_folds
 from .sales import facts_of
@@ -30,10 +32,12 @@ _FITTED: dict = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, key, build):
+    """``build()``, kept until a file of the store tables changes."""
     k = (id(spark), data_dir.rstrip("/"), key)
-    if k not in _FITTED:
-        _FITTED[k] = build()
-    return _FITTED[k]
+    version = data_version(spark, data_dir)
+    if k not in _FITTED or _FITTED[k][0] != version:
+        _FITTED[k] = version, build()
+    return _FITTED[k][1]
 
 
 def _checkpointed(spark: SparkSession, data_dir: str, key, build) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_mean, money_sum
-from ..operators.ranking import percentile_rank
+from ..operators.ranking import materialize, percentile_rank
 from ..operators.splits import holdout_split
 from .reports import FACTS_CTE
 from .sales import facts_of
@@ -325,8 +325,11 @@ SELECT * FROM (SELECT 'drop' AS side, product_name, category_name, brand_name, t
 
 
 def product_split_of(master: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Seeded shuffled split of product groups: ceil(0.2 n) test groups."""
-    return holdout_split(master.select(*GROUP, "high_value"), list(GROUP), test_fraction, seed)
+    """Seeded shuffled split of product groups: ceil(0.2 n) test groups.
+
+    The groups are written first, as the split reads them more than once.
+    """
+    return holdout_split(materialize(master.select(*GROUP, "high_value")), list(GROUP), test_fraction, seed)
 
 
 def product_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,9 +105,10 @@ FROM q
 """
 
 
-def typical_line_of(sales: DataFrame) -> DataFrame:
+def typical_line_of(sales: DataFrame, *more: F.Column) -> DataFrame:
     """Medians of quantity, discount and price; modes of store, category,
     state ('Unknown' when none) and status (1 when there are no rows).
+    ``more`` aggregates are taken in the same pass.
 
     ``median`` keeps a count per distinct value, so its buffer is bounded by
     the few distinct quantities, discounts and prices, not by the rows.
@@ -119,7 +120,7 @@ def typical_line_of(sales: DataFrame) -> DataFrame:
         mode_or("store_name", "Unknown").alias("store_name"),
         mode_or("category_name", "Unknown").alias("category_name"),
         mode_or("state", "Unknown").alias("state"),
-        F.coalesce(F.mode("order_status", True), F.lit(1)).cast("smallint").alias("order_status"))
+        F.coalesce(F.mode("order_status", True), F.lit(1)).cast("smallint").alias("order_status"), *more)
 
 
 def typical_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,11 +160,12 @@ def approx_typical_order_line(spark: SparkSession, data_dir: str, accuracy: int
 def forecast_inputs_of(sales: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One row per day after the last order date, with its calendar fields and
     the typical order line (the same on every row)."""
-    last = sales.agg(F.max("order_date").alias("_last"))
-    days = last.select(F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon))).alias("order_date"))
+    line = typical_line_of(sales, F.max("order_date").alias("_last"))
+    days = F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon)))
     cal = calendar_columns("order_date")
-    days = days.select("order_date", *[cal[c].alias(c) for c in ("month", "quarter", "day_of_week", "year")])
-    return days.crossJoin(F.broadcast(typical_line_of(sales)))
+    return line.withColumn("order_date", days).select(
+        "order_date", *[cal[c].alias(c) for c in ("month", "quarter", "day_of_week", "year")],
+        *[c for c in line.columns if c != "_last"])
 
 
 def forecast_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,6 +104,16 @@ class RetailTables:
         return self.dimension(table, df)
 
 
+def data_version(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes with the name, size or time of any file of the store tables.
+
+    Only the file listing is read, not what the files hold.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{t}.parquet" for t in schemas.TABLE_NAMES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 _CACHE: dict[tuple[int, str], RetailTables] = {}
 
 

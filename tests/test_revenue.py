@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokewise.plans import models, revenue
 from spokewise.operators.ml import ForestParams, assemble, classification_report, training_stats
+from spokewise.operators.ranking import chronological_positions
 
 from .conftest import compare_with_sql
 
@@ -26,7 +27,6 @@ def test_matches_sql(spark, sf_dir, odd_dir, name, fn, sql, which):
 def test_folds_of_twenty_rows(spark):
     rows = [(i, 1, dt.date(2024, 1, 1) + dt.timedelta(days=i)) for i in range(20)]
     df = spark.createDataFrame(rows, "order_id long, item_id int, order_date date")
-    from spokewise.operators.ranking import chronological_positions
     folds = revenue.with_folds(chronological_positions(df, total="_n")).collect()
     train_sizes = [sum(1 for r in folds if r.first_train_fold is not None and r.first_train_fold <= k)
                    for k in range(5)]
@@ -90,3 +90,12 @@ def test_backtest_metrics_rows(spark, sf_dir):
     assert [r.test_rows for r in m[:5]] == [t] * 5
     assert [r.train_rows for r in m[:5]] == [n - (5 - k) * t for k in range(5)]
     assert all(r.mae >= 0 and r.r2 <= 1 for r in m)
+
+
+def test_positions_count_rows_without_a_date_or_order(spark):
+    days = [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = [(d, o, i) for d in days for o in (None, 1, 2, 70_000, 200_000) for i in (1, 2)]
+    df = spark.createDataFrame(rows[::-1], "order_date date, order_id int, item_id int")
+    found = chronological_positions(df, total="n").orderBy("position").collect()
+    assert [tuple(r)[:3] for r in found] == rows
+    assert [r.position for r in found] == list(range(len(rows))) and {r.n for r in found} == {len(rows)}

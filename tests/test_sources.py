@@ -1,10 +1,12 @@
 import datetime as dt
+import shutil
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from spokewise.sources.files import latest_version, read_csv_table, read_sales_csv, write_csv
 from spokewise.sources.jdbc import range_predicates
+from spokewise.sources.tables import data_version
 
 
 def test_range_predicates_cover_each_key_once():
@@ -120,3 +122,25 @@ def test_csv_load_decodes_quotes_and_reads_zero_as_null_only_where_asked(spark,
     assert spark.table("csv_load.stocks").first().quantity == 0
     assert spark.table("csv_load.staffs").filter("staff_id = 1").first().manager_id == 0
     assert spark.table("csv_load.stores").first().zip_code == "01234"
+
+
+def test_large_files_of_numbers_are_split(spark, tmp_path):
+    rows = spark.range(200_000).select("id", (F.col("id") * 2).alias("twice"))
+    path = write_csv(rows.coalesce(1), str(tmp_path / "numbers"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        read = read_csv_table(spark, path, "id long, twice long")
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+        assert read.agg(F.count("id"), F.sum("twice")).first() == (200_000, 200_000 * 199_999)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_data_version_follows_the_files(spark, sf_dir, tmp_path):
+    folder = tmp_path / "tables"
+    shutil.copytree(sf_dir, folder)
+    first = data_version(spark, str(folder))
+    assert data_version(spark, str(folder)) == first
+    spark.read.parquet(f"{sf_dir}/stocks.parquet").limit(5).toPandas().to_parquet(folder / "stocks.parquet")
+    assert data_version(spark, str(folder)) != first
