@@ -1,4 +1,5 @@
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,15 @@ def test_positions_count_rows_without_a_date_or_order(spark):
     found = chronological_positions(df, total="n").orderBy("position").collect()
     assert [tuple(r)[:3] for r in found] == rows
     assert [r.position for r in found] == list(range(len(rows))) and {r.n for r in found} == {len(rows)}
+
+
+def test_model_inputs_follow_the_tables(spark, sf_dir, tmp_path):
+    folder = tmp_path / "tables"
+    shutil.copytree(sf_dir, folder)
+    before = models.revenue_frame(spark, str(folder)).count()
+    assert models.revenue_frame(spark, str(folder)).count() == before
+    lines = spark.read.parquet(f"{sf_dir}/order_items.parquet").where("order_id % 2 = 0")
+    lines.coalesce(1).write.parquet(str(tmp_path / "fewer"))
+    (part,) = (tmp_path / "fewer").glob("*.parquet")
+    shutil.copy(part, folder / "order_items.parquet")
+    assert 0 < models.revenue_frame(spark, str(folder)).count() < before
