@@ -1,12 +1,13 @@
 """Personal data in texts: plain forms, and what their surroundings give away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers in their plain
-forms are found by pattern and check digit. They then serve as seeds: the word
-before an entity together with the entity's shape is a lexical pattern, and
-patterns and instances form a graph over the whole collection. Patterns that
-mostly extract known entities raise the score of the other things they
-extract, those in turn count for further patterns, and after a few rounds the
-high-confidence patterns mark identifiers that no plain form covers.
+forms are found by pattern and check digit. They then serve as seeds: the word before or
+after an entity is a lexical pattern for entities of its kind, and patterns and
+instances form a graph over the whole collection. Patterns that mostly extract
+known entities raise the score of the other things they extract, those in turn
+count for further patterns, and after a few rounds the high-confidence patterns
+mark identifiers that no plain form covers, such as phone numbers without a
+country code. Of its form, an identifier only needs what its kind cannot lack.
 
 All steps are built-in column expressions, joins and aggregations.
 """
@@ -32,8 +33,22 @@ FORMS = {
 }
 #: A text without this cannot hold the form.
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -][0-9 -][0-9]", "phone": r"\+[0-9]"}
-#: What may be an identifier when its surroundings say so: a number of eight digits or more.
-CANDIDATE = r"(?<![0-9A-Za-z+.-])\+?[0-9](?:[\x20.-]?[0-9]){7,29}+(?![0-9A-Za-z])"
+_AT, _DOT = (rf"\x20?[\[({{]\x20?(?i:{word})\x20?[\])}}]\x20?" for word in ("at", "dot"))
+#: What may be an identifier when its surroundings say so: a number of seven digits or more, and an
+#: address whose host has no dot or whose signs are spelled out.
+CANDIDATES = {
+    "number": r"(?<![0-9A-Za-z+]|[0-9A-Za-z]-|[0-9]\.)\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,29}(?![0-9A-Za-z@])",
+    "address": rf"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:@|{_AT})[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)*+",
+}
+CANDIDATE_NEEDS = {"number": "[0-9]{3}", "address": f"@|{_AT}"}
+_QUAD = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"
+#: The least that a candidate of each kind looks like.
+LOOKS = {
+    "email": "[A-Za-z]",
+    "ip": f"^{_QUAD}",
+    "card": rf"^(?!{_QUAD})[0-9](?:[^0-9A-Za-z]*[0-9]){{11,18}}$",
+    "phone": rf"^(?!{_QUAD})[^0-9A-Za-z]*(?:[0-9][^0-9A-Za-z]*){{7,15}}$",
+}
 
 MIN_CONFIDENCE = 0.9
 MIN_KNOWN = 5
@@ -82,16 +97,20 @@ def plain_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.col(id_col).alias("_doc"), *row_key(id_col, text_col), text_or_empty(text_col).alias("_text"))
     plain = [_tagged(F.filter(_matches(FORMS[k], NEEDS[k]), _valid(k)), k) for k in KINDS]
     rows = rows.select("*", F.array_sort(F.concat(*plain)).alias("_plain"),
-                       _tagged(_matches(CANDIDATE, "[0-9]{3}"), None).alias("_more"))
+                       F.concat(*[_tagged(_matches(CANDIDATES[c], CANDIDATE_NEEDS[c]), None) for c in CANDIDATES])
+                       .alias("_more"))
     inside = lambda c: F.exists("_plain", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     before = lambda s: F.substring(F.col("_text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                                    F.least(s["start"], F.lit(CONTEXT_CHARS)))
+    after = lambda s: F.substring(F.col("_text"), s["end"] + 1, F.lit(CONTEXT_CHARS))
+    word = lambda text, form: F.lower(F.nullif(F.regexp_extract(text, form, 1), F.lit("")))
     hint = lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
         F.xxhash64(s["value"]).alias("instance"),
-        F.concat_ws(" ", F.lower(F.regexp_extract(before(s), f"([^{SPACE}]*)[{SPACE}]*$", 1)),
-                    F.regexp_replace(F.regexp_replace(F.substring(s["value"], 1, 40), "[0-9]", "9"), "[A-Za-z]+", "a"))
-        .alias("pattern"))
+        F.array_compact(F.array(*[F.when((s["kind"] == i) | s["value"].rlike(LOOKS[k]), i)
+                                  for i, k in enumerate(KINDS)])).alias("fits"),
+        word(before(s), f"([^{SPACE}]*)[{SPACE}]*$").alias("before"),
+        word(after(s), rf"^[^\p{{L}}\p{{N}}{SPACE}]*[{SPACE}]*([^{SPACE}]*)").alias("after"))
     return rows.select(
         F.col("_doc").alias(id_col), "_id", "_hash",
         F.transform("_plain", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"),
@@ -103,31 +122,47 @@ def discovered(found: DataFrame, rounds: int = ROUNDS, min_confidence: float = M
                min_known: int = MIN_KNOWN) -> DataFrame:
     """Further spans that high-confidence patterns extract, from written `plain_spans`.
 
-    One row per document that has any: ``_id``, ``_hash`` and ``more``. An
-    instance counts once per pattern however often it is repeated, so
-    copied texts prove nothing. A pattern is trusted if the scores of its
-    instances add up to ``min_known`` and average ``min_confidence``.
+    One row per document that has any: ``_id``, ``_hash`` and ``more``. A
+    pattern is a word before or after with a kind, and is judged by the distinct
+    instances that could be of this kind, so copied texts prove nothing. It is
+    trusted if their scores add up to ``min_known`` and average
+    ``min_confidence``. The word after counts only where the word before does
+    not clearly belong to something else.
     """
     unknown = len(KINDS)
+    pattern = ["side", "word", "as_kind"]
     hints = written(found.select("_id", "_hash", F.explode("hints").alias("h")).select("_id", "_hash", "h.*"))
-    edges = written(hints.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")))
-    scored = edges.withColumn("score", (F.col("kind") < unknown).cast("double"))
+    edges = written(
+        hints.select("instance", "kind", "fits", F.explode(F.create_map(F.lit("before"), "before", F.lit("after"), "after"))
+                     .alias("side", "word")).where("word is not null")
+        .select("side", "word", "instance", "kind", F.explode("fits").alias("as_kind"))
+        .groupBy(*pattern, "instance").agg(F.min("kind").alias("kind")))
+    seed = (F.col("kind") == F.col("as_kind")).cast("double")
+    scored = edges.withColumn("score", seed)
     for turn in range(rounds):
-        patterns = written(scored.groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.sum("score").alias("known"), F.min("kind").alias("as_kind"))
-            .where("known > 0"))
+        # A word met with one instance only says nothing about it.
+        patterns = written(scored.groupBy(*pattern).agg(
+            F.avg("score").alias("confidence"), F.sum("score").alias("known"), F.count("*").alias("met")).where("met > 1"))
         if turn == rounds - 1:
             break
-        # An instance is as likely as its patterns are on average; unseen patterns count as nothing.
-        likely = written(edges.where(F.col("kind") == unknown).join(sized(patterns), "pattern", "left")
-                         .groupBy("instance").agg(F.avg(F.coalesce("confidence", F.lit(0.0))).alias("likely")))
-        scored = edges.join(sized(likely), "instance", "left").withColumn(
-            "score", F.when(F.col("kind") < unknown, 1.0).otherwise(F.coalesce("likely", F.lit(0.0))))
-    trusted = written(patterns.where((F.col("confidence") >= min_confidence) & (F.col("known") >= min_known))
-                      .select("pattern", "as_kind"))
-    span = F.struct("start", F.col("as_kind").alias("kind"), "end")
-    return (hints.where(F.col("kind") == unknown).join(sized(trusted), "pattern")
-            .groupBy("_id", "_hash").agg(F.array_sort(F.collect_set(span)).alias("more")))
+        # An instance is as likely as its patterns are on average.
+        likely = written(edges.where(F.col("kind") == unknown).join(sized(patterns), pattern)
+                         .groupBy("instance", "as_kind").agg(F.avg("confidence").alias("likely")))
+        scored = edges.join(sized(likely), ["instance", "as_kind"], "left").withColumn(
+            "score", F.when(F.col("kind") < unknown, seed).otherwise(F.coalesce("likely", F.lit(0.0))))
+    trusted = (F.col("confidence") >= min_confidence) & (F.col("known") >= min_known)
+    refuted = (F.col("confidence") <= 1 - min_confidence) & (F.col("met") >= min_known)
+    judged = written(patterns.where(trusted | refuted).select(*pattern, "confidence", trusted.alias("trusted")))
+    by = {side: sized(written(judged.where(F.col("side") == side).select(
+        F.col("word").alias(side), "as_kind", F.struct("trusted", "confidence").alias(f"by_{side}"))))
+        for side in ("before", "after")}
+    verdict = F.coalesce("by_before", "by_after")
+    return (hints.where(F.col("kind") == unknown)
+            .select("_id", "_hash", "start", "end", "before", "after", F.explode("fits").alias("as_kind"))
+            .join(by["before"], ["before", "as_kind"], "left").join(by["after"], ["after", "as_kind"], "left")
+            .where(verdict["trusted"]).groupBy("_id", "_hash", "start", "end")
+            .agg(F.max_by("as_kind", F.struct(verdict["confidence"], -F.col("as_kind"))).alias("kind"))
+            .groupBy("_id", "_hash").agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("more")))
 
 
 def all_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

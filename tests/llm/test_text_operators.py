@@ -178,6 +178,21 @@ def test_context_finds_unseen_identifiers(spark):
     assert len(more) == 2 and all(r.more[0].kind == 2 for r in more)
 
 
+def test_words_around_known_ones_reveal_other_forms(spark):
+    """Phones and addresses in other forms are masked next to trusted words, order numbers are not."""
+    names = ["oak", "elm", "fir", "ash", "yew"]
+    known = [f"Tel: +1 (555) 010-{i:04} {names[i % 5]}{i}, mail: user{i}@mail.example" for i in range(60)]
+    known += [f"{names[i % 5]}{i} +1 (555) 020-{i:04} (mobile)" for i in range(60)]
+    known += [f"order {20000000 + i} {names[i % 5]}{i}" for i in range(60)]
+    hidden = {"Tel: 555-123-4567 or so": "Tel: [PHONE] or so", "Tel: 0049 30 1234567.": "Tel: [PHONE].",
+              "tel: (555) 123-4567": "tel: [PHONE]", "at 5551239876 (mobile)": "at [PHONE] (mobile)",
+              "mail: ann [at] mail [dot] example": "mail: [EMAIL]", "order 20000099 (mobile)": "order 20000099 (mobile)",
+              "about 5551234599 grains": "about 5551234599 grains"}
+    rows = list(enumerate([*hidden, *known]))
+    clean = by_id(pii.masked(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [clean[i].text for i in range(len(hidden))] == list(hidden.values())
+
+
 @pytest.mark.parametrize("n, threshold", [(3, 0.9), (5, 0.8)])
 def test_similar_groups_lose_no_link(spark, n, threshold):
     rng = random.Random(n)
