@@ -31,8 +31,8 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A text without this cannot hold the form.
-NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -][0-9 -][0-9]", "phone": r"\+[0-9]"}
+#: A text without this cannot hold a valid match of the form.
+NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 _AT, _DOT = (rf"\x20?[\[({{]\x20?(?i:{word})\x20?[\])}}]\x20?" for word in ("at", "dot"))
 #: What may be an identifier when its surroundings say so: a number of seven digits or more, and an
 #: address whose host has no dot or whose signs are spelled out.

@@ -162,13 +162,15 @@ def plain_spans(text):
 
 
 def test_personal_data_and_masks(spark, docs, texts):
-    extra = ["a@b.com_x@y.z 1.2.3.4.5.6.7.8", "é😀 q@w.e 4111 1111 1111 1111", "1 " * 5000, "+1 (234) 555-1234.", None]
+    extra = ["a@b.com_x@y.z 1.2.3.4.5.6.7.8", "é😀 q@w.e 4111 1111 1111 1111", "1 " * 5000, "+1 (234) 555-1234.", None,
+             " ".join("4111111111111111"), "-".join("4111111111111111")]
     df = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(extra, 1000)), "doc_id long, text string"))
     got = by_id(pii.all_spans(df))
     for doc, text in {**texts, **dict(enumerate(extra, 1000))}.items():
         assert [tuple(s) for s in got[doc].plain] == plain_spans(text or "")
     clean = by_id(pii.masked(df))
     assert clean[1001].text == "é😀 [EMAIL] [CARD]" and clean[1003].text == "[PHONE]." and clean[1004].text is None
+    assert clean[1005].text == clean[1006].text == "[CARD]"
 
 
 def test_context_finds_unseen_identifiers(spark):
