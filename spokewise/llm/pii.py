@@ -40,7 +40,7 @@ CANDIDATES = {
     "number": r"(?<![0-9A-Za-z+]|[0-9A-Za-z]-|[0-9]\.)\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,29}(?![0-9A-Za-z@])",
     "address": rf"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++(?:@|{_AT})[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)*+",
 }
-CANDIDATE_NEEDS = {"number": "[0-9]{3}", "address": f"@|{_AT}"}
+CANDIDATE_NEEDS = {"number": "[0-9](?:[ ()./-]{0,2}[0-9]){6}", "address": f"@|{_AT}"}
 _QUAD = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"
 #: The least that a candidate of each kind looks like.
 LOOKS = {

@@ -187,7 +187,7 @@ def test_words_around_known_ones_reveal_other_forms(spark):
     known += [f"{names[i % 5]}{i} +1 (555) 020-{i:04} (mobile)" for i in range(60)]
     known += [f"order {20000000 + i} {names[i % 5]}{i}" for i in range(60)]
     hidden = {"Tel: 555-123-4567 or so": "Tel: [PHONE] or so", "Tel: 0049 30 1234567.": "Tel: [PHONE].",
-              "tel: (555) 123-4567": "tel: [PHONE]", "at 5551239876 (mobile)": "at [PHONE] (mobile)",
+              "tel: (555) 123-4567": "tel: [PHONE]", "Tel: 06 12 34 56 78": "Tel: [PHONE]", "at 5551239876 (mobile)": "at [PHONE] (mobile)",
               "mail: ann [at] mail [dot] example": "mail: [EMAIL]", "order 20000099 (mobile)": "order 20000099 (mobile)",
               "about 5551234599 grains": "about 5551234599 grains"}
     rows = list(enumerate([*hidden, *known]))
