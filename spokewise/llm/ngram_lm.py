@@ -1,11 +1,12 @@
-"""An interpolated modified Kneser-Ney bigram model of a whole collection.
+"""An interpolated modified Kneser-Ney n-gram model of a whole collection.
 
 The model is made of sorted arrays of n-gram hashes with their counts, cut
 into segments by hash. No worker ever holds all of it: documents are read in
 blocks, each block asks the segments about its own distinct n-grams, a segment
-adds up what all blocks have counted, and the answers go back to the blocks,
-where the documents are scored. A frequent word is one entry per block, so no
-segment has more to do than the others.
+adds up what all blocks have counted, and the answers go back to the blocks.
+This is done for the longest n-grams first, as the statistics of shorter ones
+follow from them; then the documents are scored. A frequent word is one entry
+per block, so no segment has more to do than the others.
 """
 
 from __future__ import annotations
@@ -21,13 +22,17 @@ from .common import ships_with_tasks, text_or_empty, written
 
 ships_with_tasks(__name__)
 
+#: Words in the longest n-grams, the scored one included.
+ORDER = 3
 BLOCK_BYTES = 16 << 20
 #: Texts are hashed in pieces of about this size, which bounds a task's memory.
 HASHED_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _END, _START = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
-#: Per word: tokens, tokens after it, distinct words after it seen 1, 2, 3, 4 and more times, distinct words before it.
+#: Per n-gram: how often it occurs; the sum of the weights of the n-grams one word longer that continue it, and how many
+#: of these weigh 1, 2, 3, 4 and more; its own weight. The longest n-grams and those at the start of a text weigh as
+#: often as they occur, others as many distinct words as come before them.
 _STATS = 8
 
 BLOCKS = "block long, ids array<long>, held array<boolean>, sizes binary, words binary, tokens binary"
@@ -122,26 +127,59 @@ class _Block:
     def __init__(self, row: dict):
         self.ids, self.held, self.sizes = row["ids"], row["held"], unpacked(row["sizes"])
         words = np.cumsum(unpacked(row["words"], np.uint64), dtype=np.uint64)
+        self.start = int(np.searchsorted(words, _START))
+        self.words = np.insert(words, self.start, _START)
         self.tokens = unpacked(row["tokens"], np.int32).astype(np.int64)
-        self.words = np.append(words, _START)
-        self.before = np.concatenate([[len(words)], self.tokens[:-1]])
-        self.before[np.cumsum(self.sizes)[:-1]] = len(words)
+        self.tokens += self.tokens >= self.start
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.sizes)
         self.learns = np.repeat(~np.array(self.held, dtype=bool), self.sizes)
-        pairs = self.words[self.before] * np.uint64(0x2545F4914F6CDD1D) + self.words[self.tokens]
-        self.pairs, self.first, self.pair = np.unique(pairs ^ (pairs >> np.uint64(29)), return_index=True,
-                                                      return_inverse=True)
 
-    def pair_counts(self) -> np.ndarray:
-        return np.bincount(self.pair, self.learns, len(self.pairs)).astype(np.int64)[:, None]
-
-    def word_stats(self, answer: np.ndarray) -> np.ndarray:
-        """`_STATS` columns per word, from the bigrams that no earlier block answers for."""
-        count, own = answer[:, 0] >> 1, (answer[:, 0] & 1).astype(bool)
-        before, word, n = self.before[self.first], self.tokens[self.first], len(self.words)
-        tally = lambda at, rows, weights=None: np.bincount(at[rows], weights, n)
-        out = [np.bincount(self.tokens, self.learns, n), tally(before, own, count[own])]
-        out += [tally(before, own & (count == k)) for k in (1, 2, 3, 4)] + [tally(before, own & (count > 4)), tally(word, own)]
-        return np.stack(out, axis=1).astype(np.int64)
+    def before(self, values: np.ndarray, start) -> np.ndarray:
+        """The value of the token before each token, and ``start`` at the start of a text."""
+        out = np.roll(values, 1)
+        out[self.starts] = start
+        return out
+
+    def grams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted hashes of the distinct n-grams, the token that each first ends at, and the n-gram ending at each token.
+
+        The start of a text counts as one word; where that is too little for an n-gram, there is -1.
+        """
+        if n == 1:
+            return self.words, np.empty(0, np.int64), self.tokens
+        words = self.words[self.tokens]
+        found = words
+        for _ in range(n - 1):
+            found = self.before(found, _START) * np.uint64(0x2545F4914F6CDD1D) + words
+            found ^= found >> np.uint64(29)
+        rows = np.flatnonzero(self.place >= n - 2)
+        keys, first, at = np.unique(found[rows], return_index=True, return_inverse=True)
+        ends = np.full(len(words), -1)
+        ends[rows] = at
+        return keys, rows[first], ends
+
+    def counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams and, as one column, how often the model's documents have them."""
+        keys, _, ends = self.grams(n)
+        learnt = ends[self.learns & (ends >= 0)]
+        return keys, np.bincount(learnt, minlength=len(keys)).astype(np.int64)[:, None]
+
+    def stats(self, n: int, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams and their `_STATS` columns, from the longer ones that no earlier block answers for."""
+        first = self.grams(n + 1)[1]
+        keys, _, ends = self.grams(n)
+        weight, own = _weights(answer), (answer[:, 0] & 1).astype(bool)
+        before, last = self.before(ends, self.start)[first], ends[first]
+        tally = lambda at, weights=None: np.bincount(at, weights, len(keys))
+        out = [tally(ends[self.learns & (ends >= 0)]), tally(before[own], weight[own])]
+        out += [tally(before[own & (weight == k)]) for k in (1, 2, 3, 4)] + [tally(before[own & (weight > 4)])]
+        out.append(tally(last[own]) + tally(ends[self.learns & (self.place == n - 2)]))
+        return keys, np.stack(out, axis=1).astype(np.int64)
+
+
+def _weights(answer: np.ndarray) -> np.ndarray:
+    return answer[:, 7] if answer.shape[1] == _STATS else answer[:, 0] >> 1
 
 
 def _asked(block: int, keys: np.ndarray, counts: np.ndarray, segments: int) -> list[dict]:
@@ -185,7 +223,7 @@ def _answer(columns: int):
 
 def _joined(rows: list[dict], columns: int) -> np.ndarray:
     rows = sorted(rows, key=lambda r: r["segment"])
-    return np.concatenate([unpacked(r["counts"]).reshape(columns, -1).T for r in rows])
+    return np.concatenate([np.empty((0, columns), np.int64), *[unpacked(r["counts"]).reshape(columns, -1).T for r in rows]])
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -197,74 +235,80 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
                    [0, 0.95, 1.95, 2.95])
 
 
-def _scores(total: list[int]):
-    tokens, distinct, *seen = total
-    pair_off, word_off = _discounts(*seen[:4]), _discounts(*seen[5:9])
+def _scores(totals: list[list[int]]):
+    """Scores one block; ``totals`` has those of the words, then of ever longer n-grams but the longest."""
+    tokens, distinct, *seen = totals[0]
+    word_off, longer_off = _discounts(*seen[5:9]), [_discounts(*t[2:6]) for t in totals]
     pairs, met = seen[4], seen[5:9]
     lowered = word_off[1:] @ [met[0], met[1], max(0, distinct - met[0] - met[1])]
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block, rows = _Block(blocks.to_pylist()[0]), answers.to_pylist()
-        count = (_joined([r for r in rows if r["kind"] == "pair"], 1)[:, 0] >> 1)[block.pair]
-        stats = _joined([r for r in rows if r["kind"] == "word"], _STATS)
-        back = np.empty(len(block.words), np.int64)
-        back[np.argsort(block.words)] = np.arange(len(block.words))
-        stats = stats[back]
+        answer = lambda n: _joined([r for r in rows if r["n"] == n], _STATS if n <= len(totals) else 1)
+        stats, ends = answer(1), block.tokens
         unigram, follows = stats[:, 0] >> 1, stats[:, 7]
         # Unknown words share what the discounts leave with all others.
         word = (follows - word_off[np.minimum(follows, 3)] + lowered / (distinct + 1)) / max(pairs, 1) if pairs \
             else np.full(len(follows), 1 / (distinct + 1))
-        after = stats[:, 1]
-        left = stats[:, 2] * pair_off[1] + stats[:, 3] * pair_off[2] + stats[:, 4:7].sum(axis=1) * pair_off[3]
-        known = np.maximum(after, 1)[block.before]
-        chance = (count - pair_off[np.minimum(count, 3)]) / known
-        chance += np.where(after[block.before] > 0, left[block.before] / known, 1.0) * word[block.tokens]
+        chance = word[block.tokens]
+        for n, off in enumerate(longer_off, 2):
+            after = stats[:, 1]
+            known = np.maximum(after, 1)
+            left = np.where(after > 0, (stats[:, 2:4] @ off[1:3] + stats[:, 4:7].sum(axis=1) * off[3]) / known, 1.0)
+            context, stats, ends = block.before(ends, block.start), answer(n), block.grams(n)[2]
+            at = np.flatnonzero(ends >= 0)
+            context, weight = context[at], _weights(stats)[ends[at]]
+            chance[at] = (weight - off[np.minimum(weight, 3)]) / known[context] + left[context] * chance[at]
         base = np.log10((unigram + 1) / (tokens + distinct + 1))[block.tokens]
-        starts = np.cumsum(block.sizes) - block.sizes
-        add = lambda values: np.add.reduceat(values, starts)
+        add = lambda values: np.add.reduceat(values, block.starts)
         return pa.table({"doc_id": pa.array(block.ids, pa.int64()), "held_out": pa.array(block.held, pa.bool_()),
                          "n_tokens": block.sizes, "n_known": add((unigram > 0)[block.tokens].astype(np.int64)),
-                         "train_tokens": np.full(len(starts), tokens, np.int64), "base_score": add(base),
+                         "train_tokens": np.full(len(block.starts), tokens, np.int64), "base_score": add(base),
                          "score": add(np.log10(chance))})
 
     return run
 
 
 def scored(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text",
-           block_bytes: int = BLOCK_BYTES) -> DataFrame:
+           block_bytes: int = BLOCK_BYTES, order: int = ORDER) -> DataFrame:
     """Score every document with a model of those for which the column ``held_out`` is not true.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that the training
     documents have), train_tokens, base_score (add-one unigrams) and score, the
     model's log10 probability of the text. A null text is an empty one, which
     has its end as only token; repeated rows count as often as they occur.
-    Perplexity is ``10 ** (-score / n_tokens)``.
+    Perplexity is ``10 ** (-score / n_tokens)``. A word's chance depends on the
+    ``order - 1`` words before it, at least one.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     blocks = written(docs.select(F.col(id_col).cast("long"), F.coalesce(held_out, F.lit(False)), text_or_empty(text_col))
                      .mapInArrow(_blocks(block_bytes), BLOCKS))
     segments = max(1, blocks.count())
     asked = pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
-    def ask_pairs(batches):
+    def ask_longest(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                block = _Block(row)
-                yield pa.RecordBatch.from_pylist(_asked(row["block"], block.pairs, block.pair_counts(), segments), asked)
-
-    def ask_words(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        row = rows.to_pylist()[0]
-        block = _Block(row)
-        stats, order = block.word_stats(_joined(answers.to_pylist(), 1)), np.argsort(block.words)
-        return pa.Table.from_pylist(_asked(row["block"], block.words[order], stats[order], segments), asked)
-
-    pairs = written(blocks.mapInArrow(ask_pairs, ASKED).groupBy("segment").applyInArrow(_answer(1), ANSWERS))
-    words = written(blocks.groupBy("block").cogroup(pairs.groupBy("block")).applyInArrow(ask_words, ASKED)
-                    .groupBy("segment").applyInArrow(_answer(_STATS), ANSWERS))
-    total = words.where("size(totals) > 0").agg(*[F.sum(F.col("totals")[i]) for i in range(11)]).first()
-    answers = pairs.withColumn("kind", F.lit("pair")).unionByName(words.withColumn("kind", F.lit("word")))
+                yield pa.RecordBatch.from_pylist(_asked(row["block"], *_Block(row).counts(order), segments), asked)
+
+    def ask_shorter(n: int):
+        def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            row = rows.to_pylist()[0]
+            longer = _joined(answers.to_pylist(), 1 if n == order - 1 else _STATS)
+            return pa.Table.from_pylist(_asked(row["block"], *_Block(row).stats(n, longer), segments), asked)
+        return run
+
+    found = written(blocks.mapInArrow(ask_longest, ASKED).groupBy("segment").applyInArrow(_answer(1), ANSWERS))
+    answers, totals = found.withColumn("n", F.lit(order)), []
+    for n in range(order - 1, 0, -1):
+        found = written(blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(ask_shorter(n), ASKED)
+                        .groupBy("segment").applyInArrow(_answer(_STATS), ANSWERS))
+        total = found.where("size(totals) > 0").agg(*[F.sum(F.col("totals")[i]) for i in range(11)]).first()
+        answers, totals = answers.unionByName(found.withColumn("n", F.lit(n))), [[t or 0 for t in total], *totals]
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _scores([t or 0 for t in total]),
+        _scores(totals),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -147,6 +147,31 @@ def test_scores_predict_held_out_texts(docs, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_the_plain_recursion(spark, order):
+    """Word by word from dictionaries of n-grams, with a text's start as one word."""
+    rng = random.Random(order)
+    texts = [" ".join(rng.choice("abcdefghijkl"[:rng.choice([3, 12])]) for _ in range(rng.randrange(30))) for _ in range(90)]
+    rows = [["<", *t.split(), ">"] for t in texts]
+    weights = {order: Counter(tuple(r[i:i + order]) for r in rows[9:] for i in range(len(r) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        weights[n] = Counter(g[1:] for g in weights[n + 1]) + Counter(tuple(r[:n]) for r in rows[9:] if 1 < n <= len(r))
+    off = {n: ngram_lm._discounts(*[sum(c == k for c in w.values()) for k in (1, 2, 3, 4)]) for n, w in weights.items()}
+
+    def chance(gram):
+        n = len(gram)
+        after = [c for g, c in weights[n].items() if g[:-1] == gram[:-1]]
+        lower = chance(gram[1:]) if n > 1 else 1 / (len(after) + 1)
+        own, left = weights[n][gram], sum(off[n][min(c, 3)] for c in after)
+        return (own - off[n][min(own, 3)] + left * lower) / sum(after) if after else lower
+
+    got = by_id(ngram_lm.scored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                F.col("doc_id") < 9, block_bytes=300, order=order))
+    for doc, r in enumerate(rows):
+        want = sum(math.log10(chance(tuple(r[max(0, i - order + 1):i + 1]))) for i in range(1, len(r)))
+        assert got[doc].score == pytest.approx(want)
+
+
 def plain_spans(text):
     found = []
     forms = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
