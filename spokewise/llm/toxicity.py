@@ -7,14 +7,14 @@ weighs their states, and the weighted sum gives the chance. A document is as
 toxic as its worst window, in training as well: each document teaches by the
 window that looks worst so far.
 
-The network is fitted with NumPy to a bounded sample of labelled documents.
+One task fits the network, with NumPy, to a bounded sample of labelled documents.
 Scoring is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections import Counter
 from dataclasses import dataclass
 from itertools import islice
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import ships_with_tasks, text_or_empty
+from .common import ships_with_tasks, text_or_empty, written
 
 ships_with_tasks(__name__)
 
@@ -140,7 +140,7 @@ def gradients(net: dict, inputs: np.ndarray, held: np.ndarray, labels: np.ndarra
 
 # --- fitting ----------------------------------------------------------------------
 
-def evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+def evidence(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """How much oftener toxic documents have something than clean ones, as a logarithm; 0 if nobody has it."""
     return (np.log((toxic + share) / (clean + 1 - share)) - np.log(share / (1 - share))).astype(np.float32) / 4
 
@@ -159,15 +159,6 @@ class Model:
         return self.words.get(word, 0.0), sum(found) / len(found), max(found)
 
 
-def _counted(things: list[set], labels: np.ndarray) -> tuple[dict, np.ndarray]:
-    """Numbers for distinct things, and in how many clean and toxic documents each is."""
-    counts = [Counter(), Counter()]
-    for own, label in zip(things, labels):
-        counts[int(label)].update(own)
-    ids = {thing: i for i, thing in enumerate(sorted(counts[0].keys() | counts[1].keys()))}
-    return ids, np.array([[c[thing] for thing in ids] for c in counts], np.float64).reshape(2, -1)
-
-
 def fit(texts: list[str], labels: list[int], seed: int = 42, rounds: int = 8) -> Model:
     """Fit a model to some texts labelled 1 (toxic) or 0.
 
@@ -175,36 +166,37 @@ def fit(texts: list[str], labels: list[int], seed: int = 42, rounds: int = 8) ->
     any words the evidence is empty, and every score becomes the share of toxic
     texts, which counts one more text of each kind than there are.
     """
-    labels = np.array(labels, np.float32)
+    labels = np.array(labels, np.int64)
     share = float((labels.sum() + 1) / (len(labels) + 2))
-    words = [[w for part in words_of(text) for w in part] for text in texts]
-    grams_of = {w: char_grams(w) for own in words for w in own}
-    word_ids, by_word = _counted([set(own) for own in words], labels)
-    gram_ids, by_gram = _counted([{g for w in set(own) for g in grams_of[w]} for own in words], labels)
-    gram_lists = {w: [gram_ids[g] for g in grams] for w, grams in grams_of.items()}
+    words: dict[str, int] = {}
+    told = [np.array([words.setdefault(w, len(words)) for part in words_of(text) for w in part], np.int64) for text in texts]
+    grams: dict[str, int] = {}
+    spelling = [np.array([grams.setdefault(g, len(grams)) for g in char_grams(w)]) for w in words]
+    grams_in = lambda ids: np.concatenate([spelling[i] for i in ids]) if len(ids) else np.empty(0, np.int64)
+    by_word, by_gram = np.zeros((2, len(words))), np.zeros((2, len(grams)))
+    for own, label in zip(told, labels):
+        distinct = np.unique(own)
+        by_word[label, distinct] += 1
+        by_gram[label, np.unique(grams_in(distinct))] += 1
 
     windows, held, owner = [], [], []
-    for doc, (own, label) in enumerate(zip(words, labels)):
+    for doc, (own, label) in enumerate(zip(told, labels)):
         at = window_words(len(own))
         if not len(at):
             continue
-        distinct = {w: i for i, w in enumerate(dict.fromkeys(own))}
-        less = np.array([[1 - label], [label]])
-        known, lists = [word_ids[w] for w in distinct], [gram_lists[w] for w in distinct]
-        clean, toxic = by_gram[:, np.concatenate(lists)] - less
-        spelt, starts = evidence(toxic, clean, share), np.cumsum([0, *map(len, lists[:-1])])
-        clean, toxic = by_word[:, known] - less
-        inputs = np.stack([evidence(toxic, clean, share), np.add.reduceat(spelt, starts) / [len(g) for g in lists],
+        distinct, own = np.unique(own, return_inverse=True)
+        less, sizes = np.array([[1 - label], [label]]), np.array([len(spelling[i]) for i in distinct])
+        starts, spelt = np.cumsum(sizes) - sizes, evidence(*(by_gram[:, grams_in(distinct)] - less), share)
+        inputs = np.stack([evidence(*(by_word[:, distinct] - less), share), np.add.reduceat(spelt, starts) / sizes,
                            np.maximum.reduceat(spelt, starts)], axis=1).astype(np.float32)
-        windows.append(inputs[np.array([distinct[w] for w in own])[at]])
+        windows.append(inputs[own[at]])
         held.append(at >= 0)
         owner.append(np.full(len(at), doc))
     net = new_network(seed)
     if windows:
         _train(net, np.concatenate(windows), np.concatenate(held), np.concatenate(owner), labels, seed, rounds)
-    by = lambda ids, counts: {k: float(z) for k, z, n in zip(ids, evidence(counts[1], counts[0], share), counts.sum(axis=0))
-                              if n > 1}
-    return Model(by(word_ids, by_word), by(gram_ids, by_gram), share, net)
+    known = lambda ids, counts: {k: float(z) for k, z, n in zip(ids, evidence(*counts, share), counts.sum(axis=0)) if n > 1}
+    return Model(known(words, by_word), known(grams, by_gram), share, net)
 
 
 def _train(net: dict, windows: np.ndarray, held: np.ndarray, owner: np.ndarray, labels: np.ndarray, seed: int,
@@ -234,13 +226,23 @@ def fit_to(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit a model to at most ``sample_documents`` labelled ones, chosen by a hash of their id.
 
     Texts of more than ``sample_chars`` characters and rows without a label do
-    not take part. These two parameters bound what the driver holds.
+    not take part. These two parameters bound what the one task that fits the
+    model holds. Of repeated ids one text counts, and the label 1 before 0.
     """
-    known = docs.select(id_col, text_or_empty(text_col).alias("_text")).join(
-        labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label")), id_col)
-    rows = (known.where(F.length("_text") <= sample_chars).orderBy(F.xxhash64(id_col), id_col, "_text", "_label")
-            .select("_text", "_label").limit(sample_documents).collect())
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+    known = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(F.col(label_col).cast("int")).alias("_label"))
+    text = docs.select(F.col(id_col), text_or_empty(text_col).alias("_text")).where(F.length("_text") <= sample_chars)
+    chosen = (text.select(id_col).distinct().join(known, id_col)
+              .orderBy(F.xxhash64(id_col), id_col).limit(sample_documents))
+    rows = text.join(F.broadcast(written(chosen)), id_col).groupBy(id_col, "_label").agg(F.min("_text").alias("_text"))
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by(id_col)
+        model = fit(table["_text"].to_pylist(), table["_label"].to_pylist())
+        return pa.table({"model": [pickle.dumps((model.words, model.grams, model.share, model.net))]},
+                        pa.schema([("model", pa.binary())]))
+
+    fitted = rows.withColumn("_all", F.lit(0)).groupBy("_all").applyInArrow(run, "model binary").collect()
+    return Model(*pickle.loads(fitted[0]["model"])) if fitted else fit([], [])
 
 
 # --- scoring ----------------------------------------------------------------------
