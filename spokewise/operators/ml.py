@@ -118,9 +118,9 @@ def predict_regression(model, df: DataFrame, name: str = "prediction") -> DataFr
 
 
 def predict_probability(model, df: DataFrame, name: str = "probability_1") -> DataFrame:
-    """Probability of class 1."""
+    """Probability of class 1; 0 from a model that has met class 0 alone."""
     out = model.transform(_vectors(df))
-    p = vector_to_array(F.col(model.getProbabilityCol()))[1]
+    p = F.coalesce(F.get(vector_to_array(F.col(model.getProbabilityCol())), F.lit(1)), F.lit(0.0))
     return out.withColumn(name, p).drop("features_vec", model.getPredictionCol(),
                                         model.getProbabilityCol(), model.getRawPredictionCol())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import RetailTables, retail_tables
 from .portfolio import GROUP, REORDER_PRIORITY_SQL, reorder_priority
-from .sales import SALES_SUMMARY_SQL, product_names, sales_facts
+from .sales import SALES_SUMMARY_SQL, facts_of, product_names, sales_facts
 
 
 def stock_per_product(tables: RetailTables) -> DataFrame:
@@ -94,6 +94,54 @@ FROM rp LEFT JOIN st ON rp.product_name = st.product_name AND rp.category_name =
 """
 
 
+def brand_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to delivery per brand name: the longest, where several brands share a name."""
+    times = spark.read.parquet(f"{data_dir.rstrip('/')}/brand_lead_times.parquet")
+    brands = retail_tables(spark, data_dir).table("brands").select("brand_id", "brand_name")
+    return brands.join(times, "brand_id").groupBy("brand_name").agg(F.max("lead_time_days").cast("int").alias("lead_time_days"))
+
+
+def with_cover_of(candidates: DataFrame, sales: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """Add how long the stock of a product group lasts, and whether to order now.
+
+    daily_units = units sold / days from the first to the last sale of all
+    groups; cover_days = units on hand / daily_units. An order is due when the
+    stock lasts no longer than the delivery takes. This is decided on whole
+    numbers, so a tie counts as due. Groups without sales, stock or lead time stay.
+    """
+    per = sales.groupBy(*GROUP).agg(F.sum("quantity").cast("bigint").alias("_sold"), F.min("order_date").alias("_first"),
+                                    F.max("order_date").alias("_last"))
+    # One row per product group.
+    everyone = Window.partitionBy()
+    per = per.select(*GROUP, "_sold", (F.datediff(F.max("_last").over(everyone), F.min("_first").over(everyone)) + 1)
+                     .cast("bigint").alias("_days"))
+    sells = F.col("_sold") > 0
+    daily = F.col("_sold") / F.col("_days")
+    due = F.col("units_on_hand") * F.col("_days") <= F.col("lead_time_days") * F.col("_sold")
+    return (candidates.join(per, list(GROUP), "left").join(lead_times, "brand_name", "left")
+            .select(*GROUP, "urgency_score", "units_on_hand", daily.alias("daily_units"),
+                    F.when(sells, F.col("units_on_hand") / daily).alias("cover_days"), "lead_time_days",
+                    F.when(sells, due).alias("order_now")))
+
+
+def reorder_with_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to reorder, how long their stock lasts, and whether an order is due now."""
+    candidates = reorder_candidates_stock(spark, data_dir).select(*GROUP, "urgency_score", "units_on_hand")
+    return with_cover_of(candidates, facts_of(spark, data_dir), brand_lead_times(spark, data_dir))
+
+
+REORDER_WITH_COVER_SQL = f"""WITH c AS ({REORDER_CANDIDATES_STOCK_SQL}),
+f AS ({SALES_SUMMARY_SQL}),
+d AS (SELECT date_diff('day', min(order_date), max(order_date)) + 1 AS days FROM f),
+u AS (SELECT product_name, category_name, brand_name, CAST(sum(quantity) AS BIGINT) AS units FROM f GROUP BY ALL),
+l AS (SELECT brand_name, max(lead_time_days) AS lead FROM brands JOIN brand_lead_times USING (brand_id) GROUP BY ALL)
+SELECT c.product_name, c.category_name, c.brand_name, c.urgency_score, c.units_on_hand, u.units / d.days AS daily_units,
+       CASE WHEN u.units > 0 THEN c.units_on_hand / (u.units / d.days) END AS cover_days, l.lead AS lead_time_days,
+       CASE WHEN u.units > 0 THEN c.units_on_hand * d.days <= l.lead * u.units END AS order_now
+FROM c LEFT JOIN u USING (product_name, category_name, brand_name) LEFT JOIN l USING (brand_name) CROSS JOIN d
+"""
+
+
 def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of stock left per product at its average daily sales.
 

@@ -1,6 +1,8 @@
 import math
 import os
+import shutil
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -34,10 +36,20 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
+def copied_tables(source, target):
+    """The files of a folder in a new one, writable even where the source is read-only."""
+    for path in Path(source).rglob("*.parquet"):
+        if path.is_file():
+            copy = target / path.relative_to(source)
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(path, copy)
+    return target
+
+
 def duck(data_dir: str):
     import duckdb
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, "brand_lead_times"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 

@@ -8,7 +8,7 @@ from spokewise.plans import models, revenue
 from spokewise.operators.ml import ForestParams, assemble, classification_report, training_stats
 from spokewise.operators.ranking import chronological_positions
 
-from .conftest import compare_with_sql
+from .conftest import compare_with_sql, copied_tables
 
 CASES = [
     ("revenue_model_frame", revenue.revenue_model_frame, revenue.REVENUE_MODEL_FRAME_SQL),
@@ -103,12 +103,11 @@ def test_positions_count_rows_without_a_date_or_order(spark):
 
 
 def test_model_inputs_follow_the_tables(spark, sf_dir, tmp_path):
-    folder = tmp_path / "tables"
-    shutil.copytree(sf_dir, folder)
+    folder = copied_tables(sf_dir, tmp_path / "tables")
     before = models.revenue_frame(spark, str(folder)).count()
     assert models.revenue_frame(spark, str(folder)).count() == before
     lines = spark.read.parquet(f"{sf_dir}/order_items.parquet").where("order_id % 2 = 0")
     lines.coalesce(1).write.parquet(str(tmp_path / "fewer"))
     (part,) = (tmp_path / "fewer").glob("*.parquet")
-    shutil.copy(part, folder / "order_items.parquet")
+    shutil.copyfile(part, folder / "order_items.parquet")
     assert 0 < models.revenue_frame(spark, str(folder)).count() < before

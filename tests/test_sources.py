@@ -8,6 +8,8 @@ from spokewise.sources.files import latest_version, read_csv_table, read_sales_c
 from spokewise.sources.jdbc import range_predicates
 from spokewise.sources.tables import data_version
 
+from .conftest import copied_tables
+
 
 def test_range_predicates_cover_each_key_once():
     import duckdb
@@ -138,8 +140,7 @@ def test_large_files_of_numbers_are_split(spark, tmp_path):
 
 
 def test_data_version_follows_the_files(spark, sf_dir, tmp_path):
-    folder = tmp_path / "tables"
-    shutil.copytree(sf_dir, folder)
+    folder = copied_tables(sf_dir, tmp_path / "tables")
     first = data_version(spark, str(folder))
     assert data_version(spark, str(folder)) == first
     spark.read.parquet(f"{sf_dir}/stocks.parquet").limit(5).toPandas().to_parquet(folder / "stocks.parquet")
