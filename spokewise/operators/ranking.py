@@ -32,34 +32,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bucketed_positions(df: DataFrame, bucket: Column, order_by: list, partition_by=(),
-                       name: str = "position", total: str | None = None,
-                       bounded_buckets: bool = False) -> DataFrame:
-    """0-based position of each row in ``order_by`` order within ``partition_by``.
-
-    ``bucket`` must be non-decreasing along ``order_by`` inside a partition:
-    rows are numbered inside (partition, bucket) groups and shifted by the
-    number of rows in earlier buckets. A bucket should hold a bounded number
-    of rows; the bucket-count table has one row per bucket. With ``total``,
-    the partition's row count is added under that name. ``bounded_buckets``
-    says the number of buckets has a fixed bound, so the offset table is
-    broadcast; otherwise the join is left to the planner's runtime sizes.
-    """
-    parts = list(partition_by)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    extra = [F.sum("_n").over(Window.partitionBy(*parts)).alias(total)] if total else []
-    offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
-                            *extra)
-    inside = Window.partitionBy(*parts, "_bucket").orderBy(*order_by)
-    if bounded_buckets:
-        offsets = F.broadcast(offsets)
-    return (b.join(offsets, [*parts, "_bucket"])
-            .withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint"))
-            .drop("_bucket", "_offset"))
-
-
 def chronological_positions(df: DataFrame, date: str = "order_date", order_id: str = "order_id",
                             item_id: str = "item_id", ids_per_bucket_bits: int = 16,
                             name: str = "position", total: str | None = None) -> DataFrame:
@@ -93,22 +65,6 @@ def seeded_hash(seed: int, *cols) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def hash_positions(df: DataFrame, key_cols: list[str], seed: int, partition_by=(),
-                   bucket_bits: int = 12, name: str = "position") -> DataFrame:
-    """0-based position of each row in a seeded pseudo-random order.
-
-    The order is (hash of seed and key, key), so it depends only on the key
-    values and the seed; buckets are the top ``bucket_bits`` bits of the hash.
-    """
-    h = seeded_hash(seed, *key_cols)
-    df = df.withColumn("_h", h)
-    bucket = F.shiftright(F.col("_h"), 64 - bucket_bits)
-    # At most 2**bucket_bits buckets per partition value (a class label).
-    out = bucketed_positions(df, bucket, [F.col("_h"), *[F.col(c) for c in key_cols]],
-                             partition_by=partition_by, name=name, bounded_buckets=True)
-    return out.drop("_h")
-
-
 def percentile_rank(df: DataFrame, value: str, name: str, partition_by=()) -> DataFrame:
     """Average-tie percentile rank: (rows below + (rows equal + 1) / 2) / rows.
 

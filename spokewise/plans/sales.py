@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.columns import full_name, line_revenue
+from ..session import new_work_dir
+from ..sources.stored import store_for_joining
 from ..sources.tables import RetailTables, retail_tables
 
 
@@ -80,6 +82,11 @@ def build_sales_summary(spark: SparkSession, data_dir: str, view_name: str = "sa
     return facts
 
 
+def sales_from_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows by way of orders and lines that were stored for joining first."""
+    return sales_facts(store_for_joining(RetailTables(spark, data_dir), new_work_dir(spark, "joined_orders")))
+
+
 def register_sales_view(sales: DataFrame, view_name: str = "sales_summary") -> DataFrame:
     """Make a fact DataFrame queryable by name in SQL."""
     sales.createOrReplaceTempView(view_name)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators.ml import ForestParams, fit_forest, predict_probability
-from spokewise.operators.splits import seats_by_count
+from spokewise.operators.ranking import seeded_hash
+from spokewise.operators.splits import seats_by_count, stratified_split
 from spokewise.plans import alerts, baskets, discounts, stock
 
 from .conftest import compare_with_sql
@@ -73,3 +74,14 @@ def test_a_forest_that_met_one_class_gives_probability_0(spark):
     rows = spark.range(20).select(F.array(F.col("id").cast("double")).alias("features"), F.lit(0).alias("churned"))
     model = fit_forest(rows, "churned", "classification", ForestParams(num_trees=2))
     assert {r.probability_1 for r in predict_probability(model, rows).collect()} == {0.0}
+
+
+def test_split_takes_the_smallest_hashes_of_each_class(spark):
+    rows = spark.range(5000).select("id", (F.col("id") % 7 > 0).cast("int").alias("label"))
+    split = stratified_split(rows, ["id"], "label", 0.2, 5)
+    hashes = {(r.label, r.id): r.h for r in rows.withColumn("h", seeded_hash(5, "id")).collect()}
+    got = split.collect()
+    for label, n in ((0, 143), (1, 857)):
+        own = sorted((i for c, i in hashes if c == label), key=lambda i: (hashes[label, i], i))
+        assert sorted(r.id for r in got if r.label == label and r.role == "test") == sorted(own[:n])
+    assert len(got) == 5000 and stratified_split(rows.limit(1), ["id"], "label").first().role == "test"
