@@ -1,6 +1,6 @@
-"""What is to come: next month's revenue per store and category, and customers about to stop buying.
+"""What is to come: next month's revenue per store and category, customers about to stop buying, and what others will spend.
 
-Both jobs predict a known period too, by the same method and from earlier
+All jobs predict a known period too, by the same method and from earlier
 sales alone, so their quality can be read off the result.
 """
 
@@ -21,6 +21,8 @@ OUTLOOK_DAYS = 30
 LEVEL_DAYS = 56
 
 LAPSE_DAYS = 365
+#: A customer's expected spending halves with so many days since the last order.
+HALF_VALUE_DAYS = 60
 
 PAIR = ["store_name", "category_name"]
 
@@ -149,3 +151,56 @@ def customer_lapse_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which active customers will place no order in the coming year, and how well that was foreseen a year ago."""
     sales = sales_facts(retail_tables(spark, data_dir), keep=("customer_id",))
     return customer_lapse_of(materialize(sales.select("customer_id", "order_date").distinct()))
+
+
+def customer_values(spent: DataFrame, as_of, days: int = LAPSE_DAYS) -> DataFrame:
+    """Revenue expected in the ``days`` days after the date ``as_of`` from each customer active by then.
+
+    It is the revenue of the ``days`` days before, less the longer the customer
+    has been away, times a factor for all: what was earned of such estimates
+    over the last ``days`` days. ``spent`` has revenue per customer and day.
+    Only days up to ``as_of`` are used; without any that lie ``days`` days
+    further back the factor is unknown, and the expected revenue null.
+    """
+    known = spent.where(F.col("order_date") <= F.lit(as_of))
+
+    def estimates(day: Column) -> DataFrame:
+        ago, amount = F.datediff(day, "order_date"), F.col("revenue").cast("double")
+        per = known.where(F.col("order_date") <= day).groupBy("customer_id").agg(
+            money_sum("revenue").alias("past_revenue"), F.min(ago).alias("_since"),
+            F.sum(F.when(ago < days, amount).otherwise(0.0)).alias("_recent"))
+        return per.withColumn("_estimate", F.col("_recent") * F.pow(F.lit(0.5), F.col("_since") / HALF_VALUE_DAYS))
+
+    then = F.date_sub(F.lit(as_of), days)
+    earned = known.agg(F.sum(F.when(F.col("order_date") > then, F.col("revenue").cast("double")).otherwise(0.0)).alias("_all"))
+    new = known.groupBy("customer_id").agg(F.min("order_date").alias("_first"), F.sum(F.col("revenue").cast("double")).alias("_sum")
+                                           ).where(F.col("_first") > then).agg(F.coalesce(F.sum("_sum"), F.lit(0.0)).alias("_new"))
+    # What customers of that day spent since: all revenue since, less that of customers who came later.
+    guessed = estimates(then).agg(F.sum("_estimate").alias("_guessed"))
+    factor = F.broadcast(guessed.crossJoin(earned).crossJoin(new).select(F.when(F.col("_guessed").isNotNull(), F.coalesce(
+        F.try_divide(F.col("_all") - F.col("_new"), F.col("_guessed")), F.lit(1.0))).alias("_factor")))
+    return estimates(F.lit(as_of)).where(F.col("_since") <= days).crossJoin(factor).select(
+        "customer_id", "past_revenue", F.greatest(F.col("_estimate") * F.col("_factor"), F.lit(0.0) * F.col("_factor"))
+        .alias("expected_revenue"))
+
+
+def customer_value_of(spent: DataFrame, days: int = LAPSE_DAYS) -> DataFrame:
+    """`customer_values` on the last day of ``spent``, and ``days`` days before with the revenue that came as ``actual_revenue``."""
+    last = spent.agg(F.max("order_date").alias("_last")).select("_last", F.date_sub("_last", days)).first()
+    columns = ["as_of", "customer_id", "past_revenue", "expected_revenue", "actual_revenue"]
+    if last[0] is None:
+        return spent.select(F.col("order_date").alias("as_of"), "customer_id", F.col("revenue").alias("past_revenue"),
+                            F.lit(0.0).alias("expected_revenue"), F.col("revenue").alias("actual_revenue"))
+    today, before = last
+    came = spent.where(F.col("order_date") > F.lit(before)).groupBy("customer_id").agg(money_sum("revenue").alias("_came"))
+    checked = customer_values(spent, before, days).join(came, "customer_id", "left").withColumn(
+        "actual_revenue", F.coalesce("_came", F.lit(0)).cast("decimal(38,2)"))
+    ahead = customer_values(spent, today, days).withColumn("actual_revenue", F.lit(None).cast("decimal(38,2)"))
+    return (checked.withColumn("as_of", F.lit(before)).select(*columns)
+            .unionByName(ahead.withColumn("as_of", F.lit(today)).select(*columns)))
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue expected from each active customer in the coming year, and how well that was foreseen a year ago."""
+    sales = sales_facts(retail_tables(spark, data_dir), keep=("customer_id",))
+    return customer_value_of(materialize(sales.groupBy("customer_id", "order_date").agg(money_sum("revenue").alias("revenue"))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokewise.operators.ml import ForestParams, fit_forest, predict_probability
 from spokewise.operators.ranking import seeded_hash
 from spokewise.operators.splits import seats_by_count, stratified_split
-from spokewise.plans import alerts, baskets, discounts, stock
+from spokewise.plans import alerts, backlog, baskets, discounts, purchasing, stock
 
 from .conftest import compare_with_sql
 
@@ -16,6 +16,8 @@ CASES = [
     ("products_bought_together", baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("discount_effect_by_category", discounts.discount_effect_by_category, discounts.DISCOUNT_EFFECT_BY_CATEGORY_SQL),
     ("store_revenue_alerts", alerts.store_revenue_alerts, alerts.STORE_REVENUE_ALERTS_SQL),
+    ("store_order_backlog", backlog.store_order_backlog, backlog.STORE_ORDER_BACKLOG_SQL),
+    ("store_purchase_plan", purchasing.store_purchase_plan, purchasing.STORE_PURCHASE_PLAN_SQL),
     ("reorder_with_cover", stock.reorder_with_cover, stock.REORDER_WITH_COVER_SQL),
 ]
 

@@ -71,3 +71,23 @@ def test_revenue_outlook_uses_earlier_sales_only(spark):
     assert {v for (store, _), v in predicted[0].items() if store == "new"} == {0.0}
     assert outlook.revenue_outlook_of(daily.limit(0)).count() == 0
     assert outlook.revenue_outlook_of(daily.limit(1)).where("predicted_revenue is null").count() == 0
+
+
+def test_value_forecast_finds_the_best_customers(spark, odd_dir):
+    rows = outlook.customer_value_forecast(spark, odd_dir).collect()
+    known = [r for r in rows if r.actual_revenue is not None]
+    assert all(r.expected_revenue is not None and r.expected_revenue >= 0 for r in rows) and len(known) < len(rows)
+    total, actual = sum(r.expected_revenue for r in known), float(sum(r.actual_revenue for r in known))
+    assert actual / 2 < total < actual * 2
+    before = dict(duck(odd_dir).execute(f"""{FACTS_CTE}, s AS (SELECT max(order_date) - 365 AS day FROM f)
+        SELECT customer_id, CAST(sum(revenue) AS DOUBLE) FROM f JOIN (SELECT DISTINCT order_id, customer_id FROM store_orders)
+        USING (order_id), s WHERE order_date <= day AND order_date > day - 365 GROUP BY ALL""").fetchall())
+    best = lambda value: float(sum(r.actual_revenue for r in sorted(known, key=value, reverse=True)[:-(-len(known) // 5)]))
+    assert best(lambda r: r.expected_revenue) >= best(lambda r: before.get(r.customer_id, 0))
+
+
+def test_value_of_a_young_shop_is_unknown(spark):
+    spent = spark.createDataFrame([(1, dt.date(2023, 1, 1), 5), (2, dt.date(2023, 3, 1), 7)], "customer_id long, order_date date, revenue int")
+    rows = outlook.customer_value_of(spent.withColumn("revenue", F.col("revenue").cast("decimal(38,2)"))).collect()
+    assert {(r.customer_id, r.expected_revenue, r.actual_revenue) for r in rows} == {(1, None, None), (2, None, None)}
+    assert outlook.customer_value_of(spent.limit(0)).count() == 0
