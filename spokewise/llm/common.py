@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -18,6 +20,9 @@ BROADCAST_ROWS = 400_000
 #: White space that separates words, as the body of a character class.
 SPACE = r"\x20\x09-\x0D"
 
+#: Folders that `written` made since the innermost `settled` began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,9 +53,31 @@ def written(df: DataFrame, partition_by: str | None = None) -> DataFrame:
         (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
+    if _made.get() is not None:
+        _made.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``make`` returns, then remove the tables that it wrote on the way.
+
+    Only folders that `written` made during this call are removed, and only
+    once the result no longer needs them. After a failure they all stay.
+    """
+    outer = _made.set([])
+    try:
+        result = written(make())
+        *steps, kept = _made.get()
+    finally:
+        _made.reset(outer)
+    if _made.get() is not None:
+        _made.get().append(kept)
+    for step in steps:
+        path = spark._jvm.org.apache.hadoop.fs.Path(step)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
+
+
 def sized(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a written table for broadcast if its row count allows it.
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import row_key, rows_by_key, ships_with_tasks, sized, text_or_empty, written
+from .common import row_key, rows_by_key, settled, ships_with_tasks, sized, text_or_empty, written
 from .ngram_lm import word_hashes
 
 ships_with_tasks(__name__)
@@ -88,21 +88,28 @@ def layout(band: int, threshold: float) -> tuple[int, int, int]:
     return best[1:]
 
 
-def most_signatures(band: int, threshold: float) -> int:
-    """The most signatures that one set of a band has."""
-    return sum(math.prod(layout(b, threshold)[:2]) for b in (band, band + 1))
+def _bands(own: int, parity: int | None) -> list[int]:
+    """The bands that a set of band ``own`` signs for: its own and the next, or the even or odd one of them."""
+    return [b for b in (own, own + 1) if parity is None or b % 2 == parity]
 
 
-def signatures(members: np.ndarray, threshold: float) -> np.ndarray:
+def most_signatures(band: int, threshold: float, parity: int | None = None) -> int:
+    """The most signatures that one set of a band has, in all or for even (0) or odd (1) bands."""
+    return sum(math.prod(layout(b, threshold)[:2]) for b in _bands(band, parity))
+
+
+def signatures(members: np.ndarray, threshold: float, parity: int | None = None) -> np.ndarray:
     """Signatures of one sorted set, at least one of which every similar set shares.
 
+    With ``parity``, those for even (0) or odd (1) bands alone.
+
     Empty signatures would match unrelated sets. They are left out when enough
     segments are filled, since one of those then has to agree.
     """
-    out, own = [], band_of(len(members), threshold)
+    out = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(members), dtype=np.uint64)])
     high = members >> np.uint64(32)
-    for band in (own, own + 1):
+    for band in _bands(band_of(len(members), threshold), parity):
         segments, parts, need = layout(band, threshold)
         cells = segments * parts
         edges = np.searchsorted(high * np.uint64(cells) >> np.uint64(32), np.arange(cells + 1))
@@ -198,19 +205,39 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col:
     copies = written(light.join(sets.select(F.col("row._id").alias("_id"), F.col("row._hash").alias("_hash")),
                                 ["_id", "_hash"], "left_anti").select("_id", "_hash").distinct())
 
-    def sign(columns, found):
-        signed = [signatures(s, threshold) if len(s) else np.zeros(0, np.int64) for s in found]
-        ids = [_set_id(s) if len(s) else 0 for s in found]
-        return [pa.array(np.concatenate(signed)), pa.array(np.repeat(np.array(ids, np.int64), [len(s) for s in signed]))]
+    once = rows_by_key(docs, copies, "left_anti", id_col, text_col).select(text_or_empty(text_col))
+    groups = settled(docs.sparkSession, lambda: _groups(docs, once, sets, n, threshold, id_col, text_col))
 
+    named = light.join(sized(groups), light["set_id"] == groups["node"], "left").withColumn(
+        "_group", F.coalesce("component", "set_id"))
+    names = written(named.where("_group is not null").groupBy("_group").agg(
+        F.min("_doc").alias("component_id"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows"))
+    return named.join(sized(names), "_group", "left").select(
+        F.col("_doc").alias(id_col), "n_shingles", F.coalesce("component_id", "_doc").alias("component_id"), "_id", "_hash")
+
+
+def _groups(docs: DataFrame, once: DataFrame, sets: DataFrame, n: int, threshold: float, id_col: str,
+            text_col: str) -> DataFrame:
+    """Components of similar sets; ``once`` has one text of each of the ``sets``."""
     posting = pa.schema([("signature", pa.int64()), ("set_id", pa.int64())])
     # There are few bands, as their sizes grow by a factor.
     band = F.floor(F.ln("size") / F.lit(-math.log(threshold)) + F.lit(1e-9)).cast("int")
-    total = sum(n_sets * most_signatures(b, threshold) for b, n_sets in sets.groupBy(band).count().collect())
-    tasks = max(1, math.ceil(total / SIGNATURES_PER_TASK))
-    once = rows_by_key(docs, copies, "left_anti", id_col, text_col).select(text_or_empty(text_col))
-    shared = written(once.mapInArrow(_per_batch(n, sign, posting), "signature long, set_id long")
-                     .groupBy(F.pmod("signature", F.lit(tasks))).applyInArrow(_shared, "signature long, set_id long"))
+    band_sets = {b: count for b, count in sets.groupBy(band).count().collect()}
+
+    def candidates(parity: int) -> DataFrame:
+        def sign(columns, found):
+            signed = [signatures(s, threshold, parity) if len(s) else np.zeros(0, np.int64) for s in found]
+            ids = [_set_id(s) if len(s) else 0 for s in found]
+            return [pa.array(np.concatenate(signed)),
+                    pa.array(np.repeat(np.array(ids, np.int64), [len(s) for s in signed]))]
+
+        total = sum(count * most_signatures(b, threshold, parity) for b, count in band_sets.items())
+        tasks = max(1, math.ceil(total / SIGNATURES_PER_TASK))
+        return written(once.mapInArrow(_per_batch(n, sign, posting), "signature long, set_id long")
+                       .groupBy(F.pmod("signature", F.lit(tasks))).applyInArrow(_shared, "signature long, set_id long"))
+
+    # Even and odd bands share no signature. One after the other, they need half the room for the shuffle.
+    shared = candidates(0).union(candidates(1))
 
     # Full sets of the candidates, for the exact comparison.
     wanted = sets.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("row._id", "row._hash")
@@ -220,14 +247,7 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col:
                        pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
                        pa.schema([("set_id", pa.int64()), ("members", pa.list_(pa.int64()))])),
                        "set_id long, members array<long>").dropDuplicates(["set_id"]))
-    groups = _linked(shared, full, threshold)
-
-    named = light.join(sized(groups), light["set_id"] == groups["node"], "left").withColumn(
-        "_group", F.coalesce("component", "set_id"))
-    names = written(named.where("_group is not null").groupBy("_group").agg(
-        F.min("_doc").alias("component_id"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1").drop("_rows"))
-    return named.join(sized(names), "_group", "left").select(
-        F.col("_doc").alias(id_col), "n_shingles", F.coalesce("component_id", "_doc").alias("component_id"), "_id", "_hash")
+    return _linked(shared, full, threshold)
 
 
 def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
@@ -238,8 +258,9 @@ def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     them changed against their hub. If they changed nothing alike and are
     similar, both are similar to the hub, so they are connected already. Any
     other similar pair shares changes, and enough of them that one is among the
-    first few (`_changes`). Variants of one text, each changed in its own
-    way, thus never meet in pairs.
+    first few (`_changes`) in any order that both follow. The order is by how
+    few sets made a change: variants of one text, each changed in its own way,
+    then have their own changes first and never meet in pairs.
     """
     per_cent = round(100 * threshold)
     known = written(shared.join(shared.groupBy("signature").count(), "signature")
@@ -250,20 +271,11 @@ def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     compared = written(_changes(_with_members(pairs, full), per_cent))
     links = compared.where("linked").select("a", "b")
     groups = components(links)
-
-    # Changes that are the first few of one set at least, with all sets that made them.
-    several = written(compared.groupBy("a").count().where("count > 1").select("a"))
-    changes = compared.join(sized(several), "a", "left_semi").select(
-        F.col("a").alias("hub"), F.col("b").alias("set_id"), "leading", F.posexplode("changes").alias("at", "change")).select(
-        "hub", "change", "set_id", (F.col("at") < F.col("leading")).alias("leads"))
-    met = changes.groupBy("hub", "change").agg(F.count(F.lit(1)).alias("sets"), F.max("leads").alias("led")).where("sets > 1 and led")
-    place = F.row_number().over(Window.partitionBy("hub", "change").orderBy(F.desc("leads"), F.desc("shares"), "set_id"))
-    left = written(changes.join(met.select("hub", "change"), ["hub", "change"]).join(known, "set_id").select(
-        "hub", "change", "set_id", "leads", place.alias("place")))
+    left = written(_first_changes(compared, known))
     low, high = 1, 1
     while True:
         # Go on where sets are not all connected and some that lead were not compared with the rest.
-        left = left.select("hub", "change", "set_id", "leads", "place").join(
+        left = left.drop("node", "component").join(
             groups, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
         open_ = left.groupBy("hub", "change").agg(
             F.min("component").alias("x"), F.max("component").alias("y"), F.count_if("leads").alias("leaders")).where(
@@ -272,9 +284,14 @@ def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
         if left.isEmpty():
             return groups
         first = left.where(F.col("leads") & F.col("place").between(low, high)).select(
-            "hub", "change", F.col("set_id").alias("a"), F.col("place").alias("_place"), F.col("component").alias("_group"))
+            "hub", "change", F.col("set_id").alias("a"), F.col("place").alias("_place"), F.col("component").alias("_group"),
+            *[F.col(c).alias(f"_{c}") for c in ("at", "changed", "size")])
+        # What comes before the first change that two sets share, only one of them changed.
+        rest = F.col("changed") - F.col("at") - F.col("_changed") + F.col("_at")
+        differ = F.col("at") + F.col("_at") - 2 + F.abs(rest)
+        near = (100 + per_cent) * differ <= (100 - per_cent) * (F.col("size") + F.col("_size"))
         pairs = written(left.join(first, ["hub", "change"]).where(
-            (F.col("place") > F.col("_place")) & (F.col("component") != F.col("_group"))).select(
+            (F.col("place") > F.col("_place")) & (F.col("component") != F.col("_group")) & near).select(
             F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
         found = written(_with_members(pairs, full).where(_similar(per_cent)).select("a", "b"))
         if not found.isEmpty():
@@ -283,6 +300,25 @@ def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
         low, high = high + 1, high * 4
 
 
+def _first_changes(compared: DataFrame, known: DataFrame) -> DataFrame:
+    """The sets that share one of their first changes of a hub, those that it leads first by ``place``."""
+    several = written(compared.groupBy("a").count().where("count > 1").select("a"))
+    changes = compared.join(sized(several), "a", "left_semi").select(
+        F.col("a").alias("hub"), F.col("b").alias("set_id"), "leading", "first", "size", F.size("changes").alias("changed"),
+        F.explode("changes").alias("change"))
+    # What one set alone changed comes first and meets nothing, so it only takes up places.
+    common = written(changes.groupBy("hub", "change").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"))
+    own = Window.partitionBy("hub", "set_id")
+    at = F.col("changed") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "change"))
+    ranked = written(changes.join(sized(common), ["hub", "change"]).withColumn("at", at).where("at <= first").select(
+        "hub", "change", "set_id", "at", "changed", "size", (F.col("at") <= F.col("leading")).alias("leads")))
+    met = ranked.groupBy("hub", "change").agg(F.count(F.lit(1)).alias("sets"), F.max("leads").alias("led")).where(
+        "sets > 1 and led")
+    place = F.row_number().over(Window.partitionBy("hub", "change").orderBy(F.desc("leads"), F.desc("shares"), "set_id"))
+    return ranked.join(met.select("hub", "change"), ["hub", "change"]).join(known, "set_id").select(
+        "hub", "change", "set_id", "at", "changed", "size", "leads", place.alias("place"))
+
+
 def _with_members(pairs: DataFrame, full: DataFrame) -> DataFrame:
     return (pairs.join(full.select(F.col("set_id").alias("b"), F.col("members").alias("members_b")), "b")
             .join(full.select(F.col("set_id").alias("a"), F.col("members").alias("members_a")), "a"))
@@ -295,14 +331,13 @@ def _similar(per_cent: int) -> Column:
 
 
 def _changes(pairs: DataFrame, per_cent: int) -> DataFrame:
-    """Every set b against its hub a: ``linked``, its first ``changes`` and how many of them are ``leading``.
-
-    Members that only b has come before those that it lacks, as additions are
-    rarer; then hashes decide. Let d be the most members in which b and a
-    similar set can differ. Similar sets that share changes share one of
-    the first d + 1 of both. Unless both are linked to the hub, it is also one
-    of the first ``leading`` of either the linked set or, with none linked, the
-    one with fewer changes. A linked set thus needs no changes after those.
+    """Every set b against its hub a: ``linked``, its ``changes``, how many of them come ``first`` and are ``leading``.
+
+    Let d be the most members in which b and a similar set can differ. Similar
+    sets that share changes share one of the first d + 1 of both. Unless both
+    are linked to the hub, it is also one of the first ``leading`` of either the
+    linked set or, with none linked, the one with fewer changes. A linked set
+    thus needs no changes after those. This holds for every order of the hub's changes.
     """
     a, b, changed = F.col("size_a"), F.col("size_b"), F.size("changes")
     differ = F.floor((100 - per_cent) * b / F.lit(per_cent))
@@ -311,8 +346,8 @@ def _changes(pairs: DataFrame, per_cent: int) -> DataFrame:
         F.array_except("members_b", "members_a"), F.array_except("members_a", "members_b")).alias("changes")).select(
         "*", ((100 + per_cent) * changed <= (100 - per_cent) * (a + b)).alias("linked"))
     leading = F.greatest(F.lit(0), F.when(F.col("linked"), half).otherwise(F.least(half, F.floor(differ / 2) + 1)))
-    return found.select("a", "b", "linked", leading.alias("leading"), F.slice(
-        "changes", F.lit(1), F.when(F.col("linked"), leading).otherwise(differ + 1).cast("int")).alias("changes"))
+    return found.select("a", "b", "linked", leading.alias("leading"),
+                        F.when(F.col("linked"), leading).otherwise(differ + 1).alias("first"), b.alias("size"), "changes")
 
 
 def without_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
