@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm import exact_dedup, ngram_join, packing, pii, quality_rules
-from spokewise.llm.common import written
+from spokewise.llm.common import settled
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents in ``data_dir``, each written before the next one reads it."""
+    """All stages over the documents in ``data_dir``, each written before the next one reads it.
+
+    Of what a stage writes, only its output stays.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir))
+        docs = settled(spark, lambda: stage(spark, docs, data_dir))
     return docs
