@@ -172,10 +172,14 @@ class _Block:
         weight, own = _weights(answer), (answer[:, 0] & 1).astype(bool)
         before, last = self.before(ends, self.start)[first], ends[first]
         tally = lambda at, weights=None: np.bincount(at, weights, len(keys))
-        out = [tally(ends[self.learns & (ends >= 0)]), tally(before[own], weight[own])]
-        out += [tally(before[own & (weight == k)]) for k in (1, 2, 3, 4)] + [tally(before[own & (weight > 4)])]
-        out.append(tally(last[own]) + tally(ends[self.learns & (self.place == n - 2)]))
-        return keys, np.stack(out, axis=1).astype(np.int64)
+        out = np.empty((_STATS, len(keys)), np.int64)
+        out[0] = tally(ends[self.learns & (ends >= 0)])
+        out[1] = tally(before[own], weight[own])
+        for k in (1, 2, 3, 4):
+            out[1 + k] = tally(before[own & (weight == k)])
+        out[6] = tally(before[own & (weight > 4)])
+        out[7] = tally(last[own]) + tally(ends[self.learns & (self.place == n - 2)])
+        return keys, out.T
 
 
 def _weights(answer: np.ndarray) -> np.ndarray:
@@ -198,21 +202,33 @@ def _answer(columns: int):
         rows = table.sort_by("block").to_pylist()
         keys = [np.cumsum(unpacked(r["keys"], np.uint64), dtype=np.uint64) for r in rows]
         edges = np.cumsum([0, *map(len, keys)])
-        own = np.concatenate([unpacked(r["counts"]).reshape(columns, -1).T for r in rows])
         found, at = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.stack([np.bincount(at, own[:, c], len(found)) for c in range(columns)], axis=1).astype(np.int64)
-        counted = np.flatnonzero(own.any(axis=1))
+        size = len(found)
+        del found
+        sums, has = np.empty((columns, size), np.int64), np.zeros(len(at), bool)
+        own = [unpacked(r["counts"]).reshape(columns, -1) for r in rows]
+        for c in range(columns):
+            column = np.concatenate([o[c] for o in own])
+            sums[c] = np.bincount(at, column, size)
+            has |= column != 0
+        del own
+        counted = np.flatnonzero(has)
         mine = np.zeros(len(at), np.int64)
         mine[counted[np.unique(at[counted], return_index=True)[1]]] = 1
         totals = []
         if columns == _STATS:
-            met = sums[:, 7]
-            totals = [sums[:, 0].sum(), (sums[:, 0] > 0).sum(), *sums[:, 2:6].sum(axis=0), met.sum(),
+            met = sums[7]
+            totals = [sums[0].sum(), (sums[0] > 0).sum(), *sums[2:6].sum(axis=1), met.sum(),
                       *[(met == k).sum() for k in (1, 2, 3, 4)]]
-        answers = sums[at]
-        answers[:, 0] = answers[:, 0] * 2 + mine
+        sums[0] *= 2
+
+        def answer(a: int, b: int) -> bytes:
+            counts = sums[:, at[a:b]]
+            counts[0] += mine[a:b]
+            return packed(counts.reshape(-1))
+
         return pa.Table.from_pylist([
-            {"segment": r["segment"], "block": r["block"], "counts": packed(answers[a:b].T.reshape(-1)),
+            {"segment": r["segment"], "block": r["block"], "counts": answer(a, b),
              "totals": [int(t) for t in totals] if not i else []}
             for i, (r, a, b) in enumerate(zip(rows, edges, edges[1:]))],
             pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("counts", pa.binary()),
@@ -223,7 +239,8 @@ def _answer(columns: int):
 
 def _joined(rows: list[dict], columns: int) -> np.ndarray:
     rows = sorted(rows, key=lambda r: r["segment"])
-    return np.concatenate([np.empty((0, columns), np.int64), *[unpacked(r["counts"]).reshape(columns, -1).T for r in rows]])
+    return np.concatenate([np.empty((columns, 0), np.int64), *[unpacked(r["counts"]).reshape(columns, -1) for r in rows]],
+                          axis=1).T
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
