@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,11 +113,12 @@ def _headers(stream) -> dict[str, str]:
     return found
 
 
-def parse_archive(content: bytes, with_payload: bool = False):
+def parse_archive(content: bytes, with_payload: bool = False, keep_broken: bool = False):
     """The records of one WARC file, gzipped or plain, as dictionaries of `RECORD_COLUMNS`.
 
     A payload is what follows the HTTP head, or the whole block of other
-    content types. A file that breaks off gives the records before the break.
+    content types. A damaged file, or one that breaks off, raises a ValueError.
+    With ``keep_broken`` it gives the records before the damage.
     """
     plain = io.BytesIO(content)
     stream = io.BufferedReader(gzip.GzipFile(fileobj=plain)) if content[:2] == b"\x1f\x8b" else plain
@@ -125,15 +127,19 @@ def parse_archive(content: bytes, with_payload: bool = False):
             line = stream.readline()
             while line in (b"\r\n", b"\n"):
                 line = stream.readline()
-            if not line.startswith(b"WARC/"):
+            if not line:
                 return
+            if not line.startswith(b"WARC/"):
+                raise ValueError("a record was expected")
             head = _headers(stream)
             size = int(head.get("content-length", "0"))
             block = stream.read(size)
-        except (EOFError, OSError, ValueError):
-            return
-        if len(block) < size:
-            return
+            if len(block) < size:
+                raise ValueError("the last record is cut off")
+        except (EOFError, OSError, ValueError, zlib.error) as damage:
+            if keep_broken:
+                return
+            raise ValueError(f"damaged web archive: {damage}") from damage
         kind, content_type = head.get("warc-type", ""), head.get("content-type", "")
         payload, fields = block, {}
         if content_type.startswith("application/http"):
@@ -151,8 +157,11 @@ def parse_archive(content: bytes, with_payload: bool = False):
                "payload": payload if with_payload else None}
 
 
-def read_records(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
-    """Every record of the WARC files in folder ``path``, one row each."""
+def read_records(spark: SparkSession, path: str, with_payload: bool = False, keep_broken: bool = False) -> DataFrame:
+    """Every record of the WARC files in folder ``path``, one row each.
+
+    A damaged file fails the job, unless ``keep_broken`` asks for what comes before the damage.
+    """
     schema = pa.schema([(n, pa.string()) for n in ("record_id", "type", "concurrent_to", "refers_to", "uri", "date",
                                                    "payload_digest")]
                        + [("payload_bytes", pa.int64()), ("fields", pa.map_(pa.string(), pa.string())),
@@ -162,7 +171,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = False) ->
         for batch in batches:
             for content in batch.column(0):
                 rows, held = [], 0
-                for record in parse_archive(content.as_py(), with_payload):
+                for record in parse_archive(content.as_py(), with_payload, keep_broken):
                     rows.append(record)
                     held += len(record["payload"] or b"") + 500
                     if held > 8 << 20:
@@ -202,11 +211,16 @@ def assemble(records: DataFrame) -> DataFrame:
         "request": F.coalesce("request", F.expr("array()")), "metadata": F.coalesce("metadata", F.expr("array()"))})
     captures = captures.withColumn("page", fields)
     originals = (captures.where("type = 'response' and record_id is not null")
-                 .select(F.col("record_id").alias("refers_to"),
+                 .select(F.col("record_id").alias("_original_id"),
                          F.struct("record_id", "payload_bytes", "page").alias("original"))
-                 .join(captures.where("type = 'revisit'").select("refers_to").distinct(), "refers_to", "left_semi")
-                 .dropDuplicates(["refers_to"]))
-    return captures.join(originals, "refers_to", "left")
+                 .join(captures.where("type = 'revisit'").select(F.col("refers_to").alias("_original_id"))
+                       .distinct(), "_original_id", "left_semi")
+                 .dropDuplicates(["_original_id"]))
+    # Only revisits look for an original. The keys of all others match none and spread them over the tasks.
+    wanted = F.when(F.col("type") == "revisit", F.col("refers_to")).otherwise(
+        F.concat(F.lit("no original: "), F.coalesce("record_id", "uri", F.lit(""))))
+    return captures.withColumn("_wanted", wanted).join(
+        originals, F.col("_wanted") == F.col("_original_id"), "left").drop("_wanted", "_original_id")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
