@@ -52,6 +52,8 @@ LOOKS = {
 
 MIN_CONFIDENCE = 0.9
 MIN_KNOWN = 5
+#: Of all places where a trusted word stands, the least share that has an identifier next to it.
+MIN_SHARE = 0.1
 ROUNDS = 3
 CONTEXT_CHARS = 40
 
@@ -119,14 +121,16 @@ def plain_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def discovered(found: DataFrame, rounds: int = ROUNDS, min_confidence: float = MIN_CONFIDENCE,
-               min_known: int = MIN_KNOWN) -> DataFrame:
+               min_known: int = MIN_KNOWN, texts: DataFrame | None = None, min_share: float = MIN_SHARE) -> DataFrame:
     """Further spans that high-confidence patterns extract, from written `plain_spans`.
 
     One row per document that has any: ``_id``, ``_hash`` and ``more``. A
     pattern is a word before or after with a kind, and is judged by the distinct
     instances that could be of this kind, so copied texts prove nothing. It is
     trusted if their scores add up to ``min_known`` and average
-    ``min_confidence``. The word after counts only where the word before does
+    ``min_confidence``. With ``texts`` (one column), it must also stand next to
+    such instances in ``min_share`` of all its places there, which common words
+    like "of" never do. The word after counts only where the word before does
     not clearly belong to something else.
     """
     unknown = len(KINDS)
@@ -153,6 +157,8 @@ def discovered(found: DataFrame, rounds: int = ROUNDS, min_confidence: float = M
     trusted = (F.col("confidence") >= min_confidence) & (F.col("known") >= min_known)
     refuted = (F.col("confidence") <= 1 - min_confidence) & (F.col("met") >= min_known)
     judged = written(patterns.where(trusted | refuted).select(*pattern, "confidence", trusted.alias("trusted")))
+    if texts is not None:
+        judged = written(_telling(judged, hints, texts, min_share))
     by = {side: sized(written(judged.where(F.col("side") == side).select(
         F.col("word").alias(side), "as_kind", F.struct("trusted", "confidence").alias(f"by_{side}"))))
         for side in ("before", "after")}
@@ -165,10 +171,22 @@ def discovered(found: DataFrame, rounds: int = ROUNDS, min_confidence: float = M
             .groupBy("_id", "_hash").agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("more")))
 
 
+def _telling(judged: DataFrame, hints: DataFrame, texts: DataFrame, min_share: float) -> DataFrame:
+    """``judged`` without trusted patterns whose word mostly stands elsewhere."""
+    words = sized(written(judged.where("trusted").select("word").distinct()))
+    stands = texts.select(F.explode(F.split(F.lower(texts.columns[0]), f"[{SPACE}]+")).alias("word"))
+    places = stands.join(words, "word").groupBy("word").agg(F.count(F.lit(1)).alias("places"))
+    near = (hints.select("fits", F.explode(F.create_map(F.lit("before"), "before", F.lit("after"), "after")).alias("side", "word"))
+            .join(words, "word").select("side", "word", F.explode("fits").alias("as_kind"))
+            .groupBy("side", "word", "as_kind").agg(F.count(F.lit(1)).alias("near")))
+    rare = written(near.join(places, "word").where(F.col("near") < min_share * F.col("places")).select("side", "word", "as_kind"))
+    return judged.join(sized(rare.withColumn("trusted", F.lit(True))), ["side", "word", "as_kind", "trusted"], "left_anti")
+
+
 def all_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, the `row_key`, ``plain`` and ``spans``, the plain forms with what was discovered."""
     found = written(plain_spans(docs, id_col, text_col))
-    more = written(discovered(found))
+    more = written(discovered(found, texts=docs.select(text_or_empty(text_col).alias("_text"))))
     return found.join(sized(more), ["_id", "_hash"], "left").select(
         id_col, "_id", "_hash", F.col("spans").alias("plain"),
         F.array_sort(F.concat("spans", F.coalesce("more", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))))

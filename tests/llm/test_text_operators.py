@@ -328,3 +328,35 @@ def test_odd_rows_and_empty_tables(odd_rows):
     held = F.lit(False)
     assert ngram_lm.scored(odd_rows, held).count() == 8 and ngram_lm.scored(empty, held).count() == 0
     assert packing.pack(packing.token_pieces(empty)).count() == 0
+
+
+def test_variants_do_not_meet_in_pairs(spark, monkeypatch):
+    draw = random.Random(3)
+    text, rows = [f"w{draw.randrange(5000)}" for _ in range(300)], []
+    for i in range(300):
+        words = list(text)
+        for _ in range(draw.randrange(1, 14)):
+            words[draw.randrange(300)] = f"x{draw.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    compared, plain = [], ngram_join._with_members
+    monkeypatch.setattr(ngram_join, "_with_members", lambda pairs, full: compared.append(pairs.count()) or plain(pairs, full))
+    ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    assert sum(compared[1:]) < 2 * len(rows)
+
+
+def test_damaged_archives_raise():
+    record = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    assert len(list(warc.parse_archive(record * 2))) == 2
+    for broken in (record + record[:-6], record + b"junk"):
+        with pytest.raises(ValueError, match="damaged"):
+            list(warc.parse_archive(broken))
+        assert len(list(warc.parse_archive(broken, keep_broken=True))) == 1
+
+
+def test_common_words_reveal_nothing(spark):
+    # Made-up card numbers; the last one fails its check digit.
+    cards = [card for card in (f"4111 1111 1111 {n}" for n in range(1000, 1400)) if plain_spans(card)]
+    rows = [(i, f"use of {card}") for i, card in enumerate(cards)]
+    rows += [(1000 + i, "one of many and most of all of them " * 40) for i in range(20)]
+    rows.append((5000, "part of 4111 1111 1111 1112"))
+    assert by_id(pii.masked(spark.createDataFrame(rows, "doc_id long, text string")))[5000].text == rows[-1][1]
