@@ -304,13 +304,13 @@ def _first_changes(compared: DataFrame, known: DataFrame) -> DataFrame:
     """The sets that share one of their first changes of a hub, those that it leads first by ``place``."""
     several = written(compared.groupBy("a").count().where("count > 1").select("a"))
     changes = compared.join(sized(several), "a", "left_semi").select(
-        F.col("a").alias("hub"), F.col("b").alias("set_id"), "leading", "first", "size", F.size("changes").alias("changed"),
-        F.explode("changes").alias("change"))
+        F.col("a").alias("hub"), F.col("b").alias("set_id"), F.explode("changes").alias("change"))
+    numbers = compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "leading", "first", "size", "changed")
     # What one set alone changed comes first and meets nothing, so it only takes up places.
     common = written(changes.groupBy("hub", "change").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"))
     own = Window.partitionBy("hub", "set_id")
     at = F.col("changed") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("sets", "change"))
-    ranked = written(changes.join(sized(common), ["hub", "change"]).withColumn("at", at).where("at <= first").select(
+    ranked = written(changes.join(sized(common), ["hub", "change"]).join(numbers, ["hub", "set_id"]).withColumn("at", at).where("at <= first").select(
         "hub", "change", "set_id", "at", "changed", "size", (F.col("at") <= F.col("leading")).alias("leads")))
     met = ranked.groupBy("hub", "change").agg(F.count(F.lit(1)).alias("sets"), F.max("leads").alias("led")).where(
         "sets > 1 and led")
@@ -347,7 +347,7 @@ def _changes(pairs: DataFrame, per_cent: int) -> DataFrame:
         "*", ((100 + per_cent) * changed <= (100 - per_cent) * (a + b)).alias("linked"))
     leading = F.greatest(F.lit(0), F.when(F.col("linked"), half).otherwise(F.least(half, F.floor(differ / 2) + 1)))
     return found.select("a", "b", "linked", leading.alias("leading"),
-                        F.when(F.col("linked"), leading).otherwise(differ + 1).alias("first"), b.alias("size"), "changes")
+                        F.when(F.col("linked"), leading).otherwise(differ + 1).alias("first"), b.alias("size"), changed.alias("changed"), "changes")
 
 
 def without_near_copies(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
