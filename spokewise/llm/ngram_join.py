@@ -6,8 +6,9 @@ therefore grouped into bands by size, and within a band hashes cut the
 universe of n-grams into segments. With more segments than h, a similar pair
 agrees in a whole segment; with half as many, it has a segment that differs in
 one member at most, which shows once one of the segment's parts is left out.
-For every band the cheaper of the two is taken. What agrees is a candidate,
-and candidates are compared on their full sets.
+For every band the cheaper of the two is taken. Sets that agree with others in
+fewer places than a similar pair must are left out. What else agrees is a
+candidate, and candidates are compared on their full sets.
 
 Copies are one set from the start. Among candidates that share a segment, each
 is compared with one hub, then only with those that changed the hub's members
@@ -98,6 +99,28 @@ def most_signatures(band: int, threshold: float, parity: int | None = None) -> i
     return sum(math.prod(layout(b, threshold)[:2]) for b in _bands(band, parity))
 
 
+def _edges(members: np.ndarray, cells: int) -> np.ndarray:
+    """Where each of so many equal cells of the universe begins in a sorted set, and where the last one ends."""
+    return np.searchsorted((members >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32), np.arange(cells + 1))
+
+
+def fewest_shared(members: np.ndarray, threshold: float, parity: int) -> int:
+    """At least so many of a set's `signatures` of one parity are also those of any similar set that signs for the band.
+
+    Similar sets differ in ``differ`` members at most. In a segment with several
+    parts, the first of them costs all signatures but one, and the second one that one.
+    Segments whose signatures can be empty are not counted on.
+    """
+    differ = int(len(members) * (1 - threshold) / threshold + 1e-9)
+    band, = _bands(band_of(len(members), threshold), parity)
+    segments, parts, _ = layout(band, threshold)
+    filled = (np.diff(_edges(members, segments * parts)) > 0).reshape(segments, parts).sum(axis=1)
+    if parts == 1:
+        return max(1, int(filled.sum()) - differ)
+    sure = int((filled > 1).sum())
+    return max(1, parts * sure - (parts - 1) * differ, 2 * sure - differ)
+
+
 def signatures(members: np.ndarray, threshold: float, parity: int | None = None) -> np.ndarray:
     """Signatures of one sorted set, at least one of which every similar set shares.
 
@@ -108,11 +131,10 @@ def signatures(members: np.ndarray, threshold: float, parity: int | None = None)
     """
     out = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(members), dtype=np.uint64)])
-    high = members >> np.uint64(32)
     for band in _bands(band_of(len(members), threshold), parity):
         segments, parts, need = layout(band, threshold)
         cells = segments * parts
-        edges = np.searchsorted(high * np.uint64(cells) >> np.uint64(32), np.arange(cells + 1))
+        edges = _edges(members, cells)
         part = (sums[edges[1:]] - sums[edges[:-1]]).reshape(segments, parts)
         filled = (edges[1:] > edges[:-1]).reshape(segments, parts)
         if parts == 1:
@@ -194,14 +216,18 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, id_col:
     def describe(columns, sets):
         return [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                 pa.array(columns[2], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())]
+                pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                *[pa.array([fewest_shared(s, threshold, parity) if len(s) else None for s in sets], pa.int64())
+                  for parity in (0, 1)]]
 
     light = written(rows.mapInArrow(_per_batch(n, describe, pa.schema([
         ("_doc", pa.int64()), ("_id", pa.string()), ("_hash", pa.int64()), ("n_shingles", pa.int64()),
-        ("set_id", pa.int64())])), "_doc long, _id string, _hash long, n_shingles long, set_id long"))
+        ("set_id", pa.int64()), ("fewest_0", pa.int64()), ("fewest_1", pa.int64())])),
+        "_doc long, _id string, _hash long, n_shingles long, set_id long, fewest_0 long, fewest_1 long"))
     # One row stands for all copies of a set.
     sets = written(light.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("_id", "_hash")).alias("row"), F.max("n_shingles").alias("size")))
+        F.min(F.struct("_id", "_hash")).alias("row"), F.max("n_shingles").alias("size"),
+        F.max("fewest_0").alias("fewest_0"), F.max("fewest_1").alias("fewest_1")))
     copies = written(light.join(sets.select(F.col("row._id").alias("_id"), F.col("row._hash").alias("_hash")),
                                 ["_id", "_hash"], "left_anti").select("_id", "_hash").distinct())
 
@@ -233,8 +259,9 @@ def _groups(docs: DataFrame, once: DataFrame, sets: DataFrame, n: int, threshold
 
         total = sum(count * most_signatures(b, threshold, parity) for b, count in band_sets.items())
         tasks = max(1, math.ceil(total / SIGNATURES_PER_TASK))
-        return written(once.mapInArrow(_per_batch(n, sign, posting), "signature long, set_id long")
-                       .groupBy(F.pmod("signature", F.lit(tasks))).applyInArrow(_shared, "signature long, set_id long"))
+        found = written(once.mapInArrow(_per_batch(n, sign, posting), "signature long, set_id long")
+                        .groupBy(F.pmod("signature", F.lit(tasks))).applyInArrow(_shared, "signature long, set_id long"))
+        return _with_partners(found, sets.select("set_id", F.col(f"fewest_{parity}").alias("fewest")))
 
     # Even and odd bands share no signature. One after the other, they need half the room for the shuffle.
     shared = candidates(0).union(candidates(1))
@@ -250,6 +277,17 @@ def _groups(docs: DataFrame, once: DataFrame, sets: DataFrame, n: int, threshold
     return _linked(shared, full, threshold)
 
 
+def _with_partners(shared: DataFrame, fewest: DataFrame) -> DataFrame:
+    """``shared`` without sets that share fewer signatures than any similar set would have in common with them.
+
+    Most sets that only have a passage in common go here, and so do signatures that one set is left with.
+    """
+    enough = written(shared.groupBy("set_id").count().join(fewest, "set_id").where("count >= fewest").select("set_id"))
+    left = written(shared.join(sized(enough), "set_id", "left_semi"))
+    several = left.groupBy("signature").count().where("count > 1").select("signature")
+    return written(left.join(several, "signature", "left_semi").select("signature", "set_id"))
+
+
 def _linked(shared: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     """Components of the candidates, from exact comparisons.
 

@@ -275,6 +275,27 @@ def test_signature_counts_are_bounded_by_size(threshold):
         assert 0 < len(found) <= ngram_join.most_signatures(ngram_join.band_of(size, threshold), threshold)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_similar_sets_share_the_fewest_signatures(threshold):
+    rng, met = np.random.default_rng(5), 0
+    for size in [*range(1, 60), *range(60, 1500, 37)] * 4:
+        values = np.unique(rng.integers(0, 1 << 63, 3 * size, dtype=np.uint64) * np.uint64(2))
+        rng.shuffle(values)
+        gone = rng.integers(0, size + 1) if size < 4 else rng.integers(0, int(size * (1 - threshold)) + 1)
+        new = max(0, math.floor((size - gone) / threshold + 1e-9) - size)
+        a, b = np.sort(values[:size]), np.sort(values[gone:size + new])
+        common = size - gone
+        if not common or common < threshold * (size + new) - 1e-9:
+            continue
+        bands = [ngram_join.band_of(len(x), threshold) for x in (a, b)]
+        for parity in (0, 1):
+            if ngram_join._bands(bands[0], parity) == ngram_join._bands(bands[1], parity):
+                shared = np.intersect1d(*(ngram_join.signatures(x, threshold, parity) for x in (a, b)))
+                assert len(shared) >= max(ngram_join.fewest_shared(x, threshold, parity) for x in (a, b))
+                met += 1
+    assert met > 300
+
+
 def test_repeated_prefixes_group_equal_strings():
     rng = random.Random(1)
     text = np.array([rng.randrange(1, 3) for _ in range(600)] + [0], np.uint8)
