@@ -250,20 +250,25 @@ def _groups(docs: DataFrame, once: DataFrame, sets: DataFrame, n: int, threshold
     band = F.floor(F.ln("size") / F.lit(-math.log(threshold)) + F.lit(1e-9)).cast("int")
     band_sets = {b: count for b, count in sets.groupBy(band).count().collect()}
 
-    def candidates(parity: int) -> DataFrame:
+    def agreeing(parity: int, half: int) -> DataFrame:
         def sign(columns, found):
             signed = [signatures(s, threshold, parity) if len(s) else np.zeros(0, np.int64) for s in found]
+            signed = [s[(s < 0) == half] for s in signed]
             ids = [_set_id(s) if len(s) else 0 for s in found]
             return [pa.array(np.concatenate(signed)),
                     pa.array(np.repeat(np.array(ids, np.int64), [len(s) for s in signed]))]
 
         total = sum(count * most_signatures(b, threshold, parity) for b, count in band_sets.items())
-        tasks = max(1, math.ceil(total / SIGNATURES_PER_TASK))
-        found = written(once.mapInArrow(_per_batch(n, sign, posting), "signature long, set_id long")
-                        .groupBy(F.pmod("signature", F.lit(tasks))).applyInArrow(_shared, "signature long, set_id long"))
-        return _with_partners(found, sets.select("set_id", F.col(f"fewest_{parity}").alias("fewest")))
+        tasks = max(1, math.ceil(total / 2 / SIGNATURES_PER_TASK))
+        return written(once.mapInArrow(_per_batch(n, sign, posting), "signature long, set_id long")
+                       .groupBy(F.pmod("signature", F.lit(tasks))).applyInArrow(_shared, "signature long, set_id long"))
+
+    def candidates(parity: int) -> DataFrame:
+        return _with_partners(agreeing(parity, 0).union(agreeing(parity, 1)),
+                              sets.select("set_id", F.col(f"fewest_{parity}").alias("fewest")))
 
-    # Even and odd bands share no signature. One after the other, they need half the room for the shuffle.
+    # Even and odd bands share no signature, and neither do negative and other ones.
+    # One after the other, they need a quarter of the room for the shuffle.
     shared = candidates(0).union(candidates(1))
 
     # Full sets of the candidates, for the exact comparison.
