@@ -33,6 +33,12 @@ def _dims(spark, root):
     return RetailTables(spark, str(root))
 
 
+def _state_is_on_disk(query):
+    """Whether a finished query kept all its state in RocksDB rather than in memory."""
+    states = [s for p in query.recentProgress for s in p["stateOperators"]]
+    return bool(states) and all(any(k.startswith("rocksdb") for k in s["customMetrics"]) for s in states)
+
+
 def test_line_ingest_survives_restarts_and_copies(spark, tmp_path):
     src, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
     _append(spark, [_line(1, 1), _line(1, 2)], "order_items", src)
@@ -78,3 +84,13 @@ def test_daily_store_revenue_updates_old_days(spark, tmp_path):
     got = sorted((r.order_date, str(r.revenue), r.line_count)
                  for r in spark.read.parquet(latest_version(spark, out)).collect())
     assert got == [(dt.date(2024, 1, 1), "1.80", 1), (dt.date(2024, 1, 2), "1.80", 1)]
+
+
+def test_daily_store_revenue_keeps_its_state_on_disk(spark, tmp_path):
+    tables = _dims(spark, tmp_path / "dims")
+    l_in, out, ckpt = str(tmp_path / "lines"), str(tmp_path / "daily"), str(tmp_path / "ckpt")
+    _append(spark, [_line(1, 1)], "order_items", l_in)
+    settings = dict(spark.conf.getAll)
+    q = ss.start_daily_store_revenue(ss.table_stream(spark, l_in, "order_items"), tables, out, ckpt)
+    q.awaitTermination()
+    assert _state_is_on_disk(q) and dict(spark.conf.getAll) == settings
