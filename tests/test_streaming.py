@@ -94,3 +94,14 @@ def test_daily_store_revenue_keeps_its_state_on_disk(spark, tmp_path):
     q = ss.start_daily_store_revenue(ss.table_stream(spark, l_in, "order_items"), tables, out, ckpt)
     q.awaitTermination()
     assert _state_is_on_disk(q) and dict(spark.conf.getAll) == settings
+
+
+def test_fact_stream_keeps_its_state_on_disk(spark, tmp_path):
+    tables = _dims(spark, tmp_path / "dims")
+    o_in, l_in = str(tmp_path / "orders"), str(tmp_path / "lines")
+    _append(spark, [_line(1, 1)], "order_items", l_in)
+    _append(spark, [_order(1, dt.date(2024, 1, 1))], "store_orders", o_in)
+    q = ss.start_sales_facts_stream(ss.table_stream(spark, o_in, "store_orders"), ss.table_stream(spark, l_in, "order_items"),
+                                    tables, str(tmp_path / "facts"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    assert _state_is_on_disk(q)
