@@ -105,3 +105,11 @@ def test_fact_stream_keeps_its_state_on_disk(spark, tmp_path):
                                     tables, str(tmp_path / "facts"), str(tmp_path / "ckpt"))
     q.awaitTermination()
     assert _state_is_on_disk(q)
+
+
+def test_line_ingest_keeps_its_state_on_disk(spark, tmp_path):
+    l_in = str(tmp_path / "lines")
+    _append(spark, [_line(1, 1)], "order_items", l_in)
+    q = ss.start_line_ingest(ss.table_stream(spark, l_in, "order_items"), str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    assert _state_is_on_disk(q)
