@@ -137,3 +137,17 @@ def test_hot_customer_is_aggregated_in_two_levels_and_right(spark, tmp_path):
     assert hot.avg_quantity == sum(i[3] for i in lines) / len(lines)
     plan = customers.customer_aggregates(sales.facts_of(spark, d))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"keys=\[customer_name#\d+, order_id#\d+L?\]", plan)
+
+
+def test_customer_aggregates_shuffle_by_customer_once(spark, tmp_path):
+    import re
+    # Made-up data; joins are planned as for tables too large to broadcast.
+    d = _tables(spark, tmp_path / "once", [_order(1, 1, D(2024, 1, 1))], [_line(1, 1, 10, 1, "3.00", "0.05")],
+                [_cust(1, "Ann", "Lee")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = customers.customer_aggregates(sales.facts_of(spark, d))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(re.findall(r"Exchange hashpartitioning\(customer_name#", plan)) == 1
