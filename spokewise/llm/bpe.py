@@ -9,7 +9,8 @@ to be dead ends are never tried twice, so the time stays linear, and the result
 is the one that the merges give.
 
 Texts are split into words first, as the vocabulary asks for, and the ids of
-words seen before are looked up.
+words seen before are looked up. Short words that are new are encoded many at a
+time, as arrays: each turn merges one pair in all words of one length.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ FAST_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!
 REMEMBERED_WORDS = 700_000
 REMEMBERED_CHARS = 64
 
+#: Texts are split into words together up to about this many characters, and words up to so many bytes are merged as arrays.
+SPLIT_CHARS = 1 << 20
+MERGED_BYTES = 32
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -111,6 +116,13 @@ class Encoder:
         self.letters = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
         self.words = _Words(self)
 
+        # The merges by pair of tokens, and what each makes; the turn after the last stands for none.
+        pairs = np.array([(a * len(self.tokens) + b, rank) for (a, b), (rank, _) in self.joined.items()], dtype=np.int64)
+        self.pairs, self.turns = pairs.reshape(-1, 2)[pairs.reshape(-1, 2)[:, 0].argsort()].T.copy()
+        self.made = np.array([c for _, _, c in vocabulary["merges"]], dtype="<u4")
+        self.bytes = np.array([self.ids.get(chr(b), 0) for b in range(256)], dtype="<u4")
+        self.byte_turns = self.turn_of(*np.meshgrid(self.bytes, self.bytes, indexing="ij"))
+
     def compatible(self, a: int, b: int) -> bool:
         """Whether the merges leave ``a`` and ``b`` apart when one follows the other.
 
@@ -171,6 +183,67 @@ class Encoder:
             token = shorter
         return found
 
+    def turn_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The turn at which each two tokens are merged, or the number of merges."""
+        if not len(self.pairs):
+            return np.zeros(a.shape, np.int64)
+        pair = a.astype(np.int64) * len(self.tokens) + b
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.turns[at], len(self.made))
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of many short words: the merges in their order, one in each word at a time."""
+        data = [w.encode("utf-8", "replace") for w in words]
+        whole = [self.ids.get(d.decode("latin-1")) for d in data]
+        found = [b"" if i is None else np.uint32(i).tobytes() for i in whole]
+        lengths = np.array([len(d) if i is None else 0 for d, i in zip(data, whole)], dtype=np.int64)
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            word = np.flatnonzero(lengths == length)
+            letters = np.frombuffer(b"".join([data[i] for i in word.tolist()]), np.uint8).reshape(-1, length)
+            token, turn = self.bytes[letters], self.byte_turns[letters[:, :-1], letters[:, 1:]]
+            # Words not yet done have had as many merges each, so they have as many tokens left.
+            for size in range(length, 0, -1):
+                row = np.arange(len(word))
+                at = turn.argmin(axis=1) if size > 1 else np.zeros(len(word), np.int64)
+                goes_on = turn[row, at] < len(self.made) if size > 1 else np.zeros(len(word), bool)
+                ids = token[~goes_on].tobytes()
+                for i, done in enumerate(word[~goes_on].tolist()):
+                    found[done] = ids[4 * size * i:4 * size * (i + 1)]
+                word, token, turn, at = word[goes_on], token[goes_on], turn[goes_on], at[goes_on]
+                if not len(word):
+                    break
+                row = np.arange(len(word))
+                token[row, at] = self.made[turn[row, at]]
+                token = token[np.arange(size) != at[:, None] + 1].reshape(-1, size - 1)
+                turn = turn[np.arange(size - 1) != at[:, None]].reshape(-1, size - 2)
+                for pair in (at - 1, at):
+                    there = (pair >= 0) & (pair < size - 2)
+                    r, p = row[there], pair[there]
+                    turn[r, p] = self.turn_of(token[r, p], token[r, p + 1])
+        return found
+
+    def encode_all(self, texts: list[str]):
+        """Yield the ids of each text, as `encode` gives them."""
+        start, size = 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= SPLIT_CHARS or end == len(texts):
+                yield from self._encode_together(texts[start:end])
+                start, size = end, 0
+
+    def _encode_together(self, texts: list[str]):
+        plain = [self.at_special is None or not self.at_special.search(t) for t in texts]
+        split = [self._split(t) if p else [] for t, p in zip(texts, plain)]
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        new = [w for w in set().union(*split).difference(self.words) if len(w.encode("utf-8", "replace")) <= MERGED_BYTES]
+        self.words.update(zip(new, self.encode_words(new)))
+        for text, p, words in zip(texts, plain, split):
+            yield b"".join(map(self.words.__getitem__, words)) if p else self.encode(text)
+
+    def _split(self, text: str) -> list[str]:
+        return (self.exact if self.unlike.search(text) else self.fast).findall(text)
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         if self.at_special is None or not self.at_special.search(text):
@@ -179,10 +252,9 @@ class Encoder:
                         for part in self.at_special.split(text) if part)
 
     def _encode_plain(self, text: str) -> bytes:
-        pattern = self.exact if self.unlike.search(text) else self.fast
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        return b"".join(map(self.words.__getitem__, pattern.findall(text)))
+        return b"".join(map(self.words.__getitem__, self._split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """Text of ids in UTF-8; broken sequences become replacement characters."""
@@ -226,7 +298,7 @@ def map_encoded(docs: DataFrame, columns: list[str], text_col: str, rows_of, sch
         encoder = vocabulary.value.get("encoder") or vocabulary.value.setdefault("encoder", Encoder(vocabulary.value))
         for batch in batches:
             *values, texts = (column.to_pylist() for column in batch.columns)
-            rows = [row for text, *value in zip(texts, *values) for row in rows_of(encoder, encoder.encode(text), *value)]
+            rows = [row for ids, *value in zip(encoder.encode_all(texts), *values) for row in rows_of(encoder, ids, *value)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), arrow.types)]
                 if rows else [pa.array([], kind) for kind in arrow.types], schema=arrow)

@@ -85,6 +85,22 @@ def test_encoding_equals_the_merges():
         assert encoder.decode(encoder.encode(text)).decode() == merges.decode(ids, skip_special_tokens=False)
 
 
+def test_new_words_encoded_together_get_the_ids_of_single_texts(monkeypatch):
+    vocabulary = bpe.load_vocabulary(bpe.tokenizer_file())
+    merges = Tokenizer.from_file(bpe.tokenizer_file())
+    special = next(iter(vocabulary["special"]), "")
+    # Made-up texts: unknown words of many lengths, some too long to merge as arrays, odd characters and no text.
+    texts = ["", "thnthath qwxzv einkeitüä 😀😀 ÿ", "a" * 31 + " " + "ab" * 17 + " é" * 9, f"end{special}of {special}",
+             "\n\n  x1234567 ___==>>", " ".join("xqzvjk"[:i] * 3 for i in range(1, 7))]
+    monkeypatch.setattr(bpe, "SPLIT_CHARS", 40)
+    single, together = bpe.Encoder(vocabulary), bpe.Encoder(vocabulary)
+    expected = [np.array(merges.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert [single.encode(t) for t in texts] == expected
+    assert list(together.encode_all(texts)) == expected
+    # Looked up now.
+    assert list(together.encode_all(texts)) == expected
+
+
 def test_packing_is_gapless_and_meets_the_bound(spark):
     rng = random.Random(3)
     rows = [(i if i % 9 else None, 0, 0, rng.randrange(1, 101), 1) for i in range(600)]
