@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -129,10 +130,11 @@ class _Block:
         words = np.cumsum(unpacked(row["words"], np.uint64), dtype=np.uint64)
         self.start = int(np.searchsorted(words, _START))
         self.words = np.insert(words, self.start, _START)
-        self.tokens = unpacked(row["tokens"], np.int32).astype(np.int64)
-        self.tokens += self.tokens >= self.start
+        # Places within a block fit 32 bits.
+        tokens = unpacked(row["tokens"], np.int32)
+        self.tokens = tokens + (tokens >= self.start)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.sizes)
+        self.place = np.arange(len(tokens), dtype=np.int32) - np.repeat(self.starts.astype(np.int32), self.sizes)
         self.learns = np.repeat(~np.array(self.held, dtype=bool), self.sizes)
 
     def before(self, values: np.ndarray, start) -> np.ndarray:
@@ -147,50 +149,57 @@ class _Block:
         The start of a text counts as one word; where that is too little for an n-gram, there is -1.
         """
         if n == 1:
-            return self.words, np.empty(0, np.int64), self.tokens
+            return self.words, np.empty(0, np.int32), self.tokens
         words = self.words[self.tokens]
         found = words
         for _ in range(n - 1):
             found = self.before(found, _START) * np.uint64(0x2545F4914F6CDD1D) + words
             found ^= found >> np.uint64(29)
-        rows = np.flatnonzero(self.place >= n - 2)
-        keys, first, at = np.unique(found[rows], return_index=True, return_inverse=True)
-        ends = np.full(len(words), -1)
-        ends[rows] = at
-        return keys, rows[first], ends
-
-    def counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        del words
+        rows = np.flatnonzero(self.place >= n - 2).astype(np.int32)
+        found = found[rows]
+        order = found.argsort(kind="stable")
+        found, rows = found[order], rows[order]
+        del order
+        new = np.ones(len(found), bool)
+        new[1:] = found[1:] != found[:-1]
+        ends = np.full(len(self.tokens), -1, np.int32)
+        ends[rows] = np.cumsum(new, dtype=np.int32) - 1
+        return found[new], rows[new], ends
+
+    def counts(self, n: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The n-grams and, as one column, how often the model's documents have them."""
         keys, _, ends = self.grams(n)
         learnt = ends[self.learns & (ends >= 0)]
-        return keys, np.bincount(learnt, minlength=len(keys)).astype(np.int64)[:, None]
+        return keys, [np.bincount(learnt, minlength=len(keys))]
+
+    def stats(self, n: int, weight: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The n-grams and their `_STATS` columns, from the weights of longer ones and whether they are this block's own.
 
-    def stats(self, n: int, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams and their `_STATS` columns, from the longer ones that no earlier block answers for."""
+        They are its own if no earlier block answers for them.
+        """
         first = self.grams(n + 1)[1]
         keys, _, ends = self.grams(n)
-        weight, own = _weights(answer), (answer[:, 0] & 1).astype(bool)
-        before, last = self.before(ends, self.start)[first], ends[first]
-        tally = lambda at, weights=None: np.bincount(at, weights, len(keys))
-        out = np.empty((_STATS, len(keys)), np.int64)
-        out[0] = tally(ends[self.learns & (ends >= 0)])
-        out[1] = tally(before[own], weight[own])
-        for k in (1, 2, 3, 4):
-            out[1 + k] = tally(before[own & (weight == k)])
-        out[6] = tally(before[own & (weight > 4)])
-        out[7] = tally(last[own]) + tally(ends[self.learns & (self.place == n - 2)])
-        return keys, out.T
+        before, last = self.before(ends, self.start)[first][own], ends[first][own]
+        del first
+        weight = weight[own]
+        # All but the sum of weights count tokens of this block.
+        tally = lambda at: np.bincount(at, minlength=len(keys)).astype(np.int32)
+        return keys, [
+            tally(ends[self.learns & (ends >= 0)]), np.bincount(before, weight, len(keys)).astype(np.int64),
+            *[tally(before[weight == k]) for k in (1, 2, 3, 4)], tally(before[weight > 4]),
+            tally(last) + tally(ends[self.learns & (self.place == n - 2)])]
 
 
-def _weights(answer: np.ndarray) -> np.ndarray:
-    return answer[:, 7] if answer.shape[1] == _STATS else answer[:, 0] >> 1
+def _weights(counts: np.ndarray) -> np.ndarray:
+    return counts[7] if len(counts) == _STATS else counts[0] >> 1
 
 
-def _asked(block: int, keys: np.ndarray, counts: np.ndarray, segments: int) -> list[dict]:
+def _asked(block: int, keys: np.ndarray, counts: list[np.ndarray], segments: int) -> list[dict]:
     """A block's sorted keys and counts, cut by segment."""
     edges = np.searchsorted((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1))
     return [{"segment": i, "block": block, "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))),
-             "counts": packed(counts[a:b].T.reshape(-1))} for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+             "counts": packed(np.concatenate([c[a:b] for c in counts], dtype=np.int64))} for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
 
 
 def _answer(columns: int):
@@ -237,10 +246,17 @@ def _answer(columns: int):
     return run
 
 
-def _joined(rows: list[dict], columns: int) -> np.ndarray:
-    rows = sorted(rows, key=lambda r: r["segment"])
-    return np.concatenate([np.empty((columns, 0), np.int64), *[unpacked(r["counts"]).reshape(columns, -1) for r in rows]],
-                          axis=1).T
+def _joined(answers: pa.Table, columns: int, take) -> list[np.ndarray]:
+    """What a block needs of the answers for its n-grams, in their order.
+
+    ``take`` gets the columns of one segment at a time and returns the few that
+    are needed, so all of them are never in memory together.
+    """
+    counts = answers["counts"]
+    parts = [take(np.empty((columns, 0), np.int64))]
+    for i in np.argsort(answers["segment"].to_numpy()).tolist():
+        parts.append(take(unpacked(counts[i].as_py()).reshape(columns, -1)))
+    return [np.concatenate(column) for column in zip(*parts)]
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -260,22 +276,37 @@ def _scores(totals: list[list[int]]):
     lowered = word_off[1:] @ [met[0], met[1], max(0, distinct - met[0] - met[1])]
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block, rows = _Block(blocks.to_pylist()[0]), answers.to_pylist()
-        answer = lambda n: _joined([r for r in rows if r["n"] == n], _STATS if n <= len(totals) else 1)
-        stats, ends = answer(1), block.tokens
-        unigram, follows = stats[:, 0] >> 1, stats[:, 7]
+        block = _Block(blocks.to_pylist()[0])
+
+        def answer(n: int) -> list[np.ndarray]:
+            """Weights and, but for the longest n-grams, what the chance of a word after them takes; first how often words occur."""
+            def take(counts: np.ndarray) -> list[np.ndarray]:
+                found = [counts[0] >> 1] if n == 1 else []
+                found.append(_weights(counts).copy())
+                if n <= len(totals):
+                    off, after = longer_off[n - 1], counts[1]
+                    known = np.maximum(after, 1)
+                    lowered = counts[2:4].T @ off[1:3] + counts[4:7].sum(axis=0) * off[3]
+                    found += [known, np.where(after > 0, lowered / known, 1.0)]
+                return found
+            return _joined(answers.filter(pc.field("n") == n), _STATS if n <= len(totals) else 1, take)
+
+        unigram, follows, known, left = answer(1)
         # Unknown words share what the discounts leave with all others.
         word = (follows - word_off[np.minimum(follows, 3)] + lowered / (distinct + 1)) / max(pairs, 1) if pairs \
             else np.full(len(follows), 1 / (distinct + 1))
-        chance = word[block.tokens]
+        chance, ends = word[block.tokens], block.tokens
         for n, off in enumerate(longer_off, 2):
-            after = stats[:, 1]
-            known = np.maximum(after, 1)
-            left = np.where(after > 0, (stats[:, 2:4] @ off[1:3] + stats[:, 4:7].sum(axis=1) * off[3]) / known, 1.0)
-            context, stats, ends = block.before(ends, block.start), answer(n), block.grams(n)[2]
+            context = block.before(ends, block.start)
+            known, left = known[context], left[context]
+            del context
+            ends = block.grams(n)[2]
             at = np.flatnonzero(ends >= 0)
-            context, weight = context[at], _weights(stats)[ends[at]]
-            chance[at] = (weight - off[np.minimum(weight, 3)]) / known[context] + left[context] * chance[at]
+            weight, *after = answer(n)
+            weight = weight[ends[at]]
+            chance[at] = (weight - off[np.minimum(weight, 3)]) / known[at] + left[at] * chance[at]
+            del at, weight
+            known, left = after or (None, None)
         base = np.log10((unigram + 1) / (tokens + distinct + 1))[block.tokens]
         add = lambda values: np.add.reduceat(values, block.starts)
         return pa.table({"doc_id": pa.array(block.ids, pa.int64()), "held_out": pa.array(block.held, pa.bool_()),
@@ -313,8 +344,9 @@ def scored(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "t
     def ask_shorter(n: int):
         def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
             row = rows.to_pylist()[0]
-            longer = _joined(answers.to_pylist(), 1 if n == order - 1 else _STATS)
-            return pa.Table.from_pylist(_asked(row["block"], *_Block(row).stats(n, longer), segments), asked)
+            longer = _joined(answers, 1 if n == order - 1 else _STATS,
+                             lambda counts: [_weights(counts).copy(), (counts[0] & 1).astype(bool)])
+            return pa.Table.from_pylist(_asked(row["block"], *_Block(row).stats(n, *longer), segments), asked)
         return run
 
     found = written(blocks.mapInArrow(ask_longest, ASKED).groupBy("segment").applyInArrow(_answer(1), ANSWERS))

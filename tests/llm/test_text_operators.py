@@ -8,9 +8,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -101,6 +103,20 @@ def test_new_words_encoded_together_get_the_ids_of_single_texts(monkeypatch):
     assert list(together.encode_all(texts)) == expected
 
 
+def test_only_needed_counts_of_ngrams_are_kept_in_memory():
+    counts = np.arange(8 * 20_000).reshape(8, -1)
+    answers = pa.table({"segment": pa.array([*range(9, -1, -1)], pa.int32()),
+                        "counts": [ngram_lm.packed((counts + i).reshape(-1)) for i in range(9, -1, -1)]})
+    tracemalloc.start()
+    try:
+        weights, = ngram_lm._joined(answers, 8, lambda c: [c[7].copy()])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (weights == np.concatenate([counts[7] + i for i in range(10)])).all()
+    assert peak < 10 * counts.nbytes / 2
+
+
 def test_packing_is_gapless_and_meets_the_bound(spark):
     rng = random.Random(3)
     rows = [(i if i % 9 else None, 0, 0, rng.randrange(1, 101), 1) for i in range(600)]
