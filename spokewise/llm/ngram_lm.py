@@ -44,12 +44,20 @@ ANSWERS = "segment int, block long, counts binary, totals array<long>"
 def packed(values: np.ndarray) -> bytes:
     """An integer array as compressed bytes, like bytes side by side."""
     values = np.ascontiguousarray(values)
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    plain = values.view(np.uint8).reshape(-1, values.itemsize)
+    # Copied column by column, which is several times faster than a transposed copy.
+    turned = np.empty(plain.shape[::-1], np.uint8)
+    for k in range(values.itemsize):
+        turned[k] = plain[:, k]
+    return zstandard.compress(turned.reshape(-1), 1)
 
 
 def unpacked(data: bytes, dtype=np.int64) -> np.ndarray:
-    plain = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return np.ascontiguousarray(plain.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).reshape(-1)
+    turned = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    plain = np.empty(turned.shape[::-1], np.uint8)
+    for k, column in enumerate(turned):
+        plain[:, k] = column
+    return plain.view(dtype).reshape(-1)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -158,7 +166,7 @@ class _Block:
         del words
         rows = np.flatnonzero(self.place >= n - 2).astype(np.int32)
         found = found[rows]
-        order = found.argsort(kind="stable")
+        order = found.argsort()
         found, rows = found[order], rows[order]
         del order
         new = np.ones(len(found), bool)
