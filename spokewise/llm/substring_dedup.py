@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import row_key, rows_by_key, ships_with_tasks, sized, text_or_empty, written
-from .ngram_lm import ANSWERS, ASKED, _answer, _asked, _joined, _powers, packed, unpacked
+from .ngram_lm import ANSWERS, ASKED, _answer, _asked, _powers, packed, unpacked
 
 ships_with_tasks(__name__)
 
@@ -113,6 +113,12 @@ def repeated_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
     return order, np.cumsum(boundary) - 1
 
 
+def _joined(rows: list[dict]) -> np.ndarray:
+    """The answers for a block's keys, in their order, as one column."""
+    rows = sorted(rows, key=lambda r: r["segment"])
+    return np.concatenate([np.empty(0, np.int64), *[unpacked(r["counts"]) for r in rows]])[:, None]
+
+
 class _Block:
     """A block of documents and its fragments."""
 
@@ -286,14 +292,14 @@ def covered(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 keys, counts = _Block(row, length).keys()
-                yield pa.RecordBatch.from_pylist(_asked(row["block"], keys, counts[:, None], segments), asked)
+                yield pa.RecordBatch.from_pylist(_asked(row["block"], keys, [counts], segments), asked)
 
     def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not answers.num_rows:
             return pieces.empty_table()
         row = rows.to_pylist()[0]
         block = _Block(row, length)
-        at, one, which = block.shared(_joined(answers.to_pylist(), 1))
+        at, one, which = block.shared(_joined(answers.to_pylist()))
         owner = np.full(len(one), _LAST)
         np.minimum.at(owner, which, block.order[block.doc[at]])
         edges = np.searchsorted((block.key[one] >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32),
@@ -309,7 +315,7 @@ def covered(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_
         block, found = _Block(rows.to_pylist()[0], length), answers.to_pylist()
         gone = np.zeros(len(block.data) + 1, np.int32)
         if replies := sorted((r for r in found if r["kind"] == "owner"), key=lambda r: r["segment"]):
-            at, one, which = block.shared(_joined([r for r in found if r["kind"] == "shared"], 1))
+            at, one, which = block.shared(_joined([r for r in found if r["kind"] == "shared"]))
             least = np.concatenate([unpacked(r["counts"]) for r in replies])
             n = block.count[one]
             theirs = _pick(least, (np.cumsum(n) - n)[which], block.count[at])
