@@ -32,6 +32,9 @@ class StoredTables(RetailTables):
     def table(self, table: str) -> DataFrame:
         return self.raw(table) if table in STORED else super().table(table)
 
+    def without_copies(self, table: str, df: DataFrame) -> DataFrame:
+        return df if table in STORED else super().without_copies(table, df)
+
 
 def store_for_joining(tables: RetailTables, folder: str, database: str = "joined", buckets: int | None = None) -> StoredTables:
     """Write distinct orders and lines, bucketed by order_id, and point ``database`` at them.

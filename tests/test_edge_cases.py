@@ -151,3 +151,21 @@ def test_customer_aggregates_shuffle_by_customer_once(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert len(re.findall(r"Exchange hashpartitioning\(customer_name#", plan)) == 1
+
+
+def test_orders_sent_twice_count_once_and_are_shuffled_by_order_once(spark, tmp_path):
+    import re
+    # Made-up data; joins are planned as for tables too large to broadcast.
+    orders = [_order(1, 1, D(2024, 1, 1)), _order(2, 1, D(2024, 1, 2))]
+    d = _tables(spark, tmp_path / "copies", orders + orders[:1], [_line(1, 1, 10, 1, "3.00", "0.05"), _line(2, 1)],
+                [_cust(1, "Ann", "Lee")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = sales.facts_of(spark, d)
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.order_id for r in facts.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One shuffle of orders, one of lines.
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L, \d+\)", plan)) == 2
